@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicflow.session import warehouse_dir
 
 SUCCESS = "_SUCCESS"
+RELEASED = "_RELEASED"
 
 
 def _new_version() -> str:
@@ -109,3 +110,36 @@ class TableStore:
                 out += [(child,) + rest for rest in self._leaves(f"{path}/{child}", depth - 1)]
         return out
 
+
+    # -- groups of tables released together
+    def publish_group(self, group: str, tables: dict[str, DataFrame]) -> str:
+        """Write every table of ``tables`` into one new release of ``group``.
+
+        The release becomes visible only when its ``_RELEASED`` marker is
+        written, after the last table has committed, so readers see either
+        all the tables of a release or none of them.
+        """
+        version = _new_version()
+        base = f"{self.table_path(group)}/v={version}"
+        for name, df in tables.items():
+            df.write.parquet(f"{base}/{name}")
+        fs, marker = self._fs(f"{base}/{RELEASED}")
+        fs.create(marker, False).close()
+        return version
+
+    def releases(self, group: str) -> list[str]:
+        base = self.table_path(group)
+        out = []
+        for d in self._children(base):
+            if d.startswith("v="):
+                fs, marker = self._fs(f"{base}/{d}/{RELEASED}")
+                if fs.exists(marker):
+                    out.append(d[2:])
+        return out
+
+    def read_group(self, group: str, name: str) -> DataFrame:
+        """Table ``name`` of the newest complete release of ``group``."""
+        releases = self.releases(group)
+        if not releases:
+            raise FileNotFoundError(f"group {group!r} has no complete release under {self.root}")
+        return self.spark.read.parquet(f"{self.table_path(group)}/v={releases[-1]}/{name}")
