@@ -7,17 +7,33 @@ session's warehouse folder and return the published version.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import session
 from civicflow.operators import layers
 from civicflow.sources import tables
+from civicflow.sources.store import TableStore
 
 
 def start(spark: SparkSession) -> SparkSession:
     return session.prepare(spark)
 
 
+def source_name(base_dir: str) -> str:
+    """A folder name for everything published from one input folder, so
+    that tables and saved progress of different inputs never mix."""
+    tail = re.sub(r"[^A-Za-z0-9_.-]", "_", base_dir.rstrip("/").rsplit("/", 1)[-1]) or "root"
+    return f"{tail}-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:8]}"
+
+
+def store(spark: SparkSession, base_dir: str) -> TableStore:
+    """The versioned store for tables built from ``base_dir``."""
+    return TableStore(spark, f"{session.warehouse_dir(spark)}/civicflow/{source_name(base_dir)}")
+
+
 def landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed records: 41 text fields plus their page file."""
     return tables.request_rows(start(spark), base_dir)

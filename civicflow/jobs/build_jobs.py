@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.jobs import landing, staging
+from civicflow.jobs import landing, staging, store
 from civicflow.plans import build
-from civicflow.sources.store import TableStore
 
 
 def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild raw, staging and the trusted release from all landed records
     and check the result; returns the row count of every published table."""
-    store = TableStore(spark)
-    out = build.refresh_all_layers(store, landing(spark, base_dir))
+    st = store(spark, base_dir)
+    out = build.refresh_all_layers(st, landing(spark, base_dir))
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
              for name, df in out.items()]
     result = parts[0]
@@ -26,6 +25,6 @@ def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_trusted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Release the eight trusted tables together from staging; returns the
     released general table."""
-    store = TableStore(spark)
-    build.publish_trusted(store, staging(spark, base_dir))
-    return store.read_group(build.TRUSTED, "trusted_geral")
+    st = store(spark, base_dir)
+    build.publish_trusted(st, staging(spark, base_dir))
+    return st.read_group(build.TRUSTED, "trusted_geral")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.jobs import start
+from civicflow.jobs import start, store
 from civicflow.plans import extract
 from civicflow.sources import tables
-from civicflow.sources.store import TableStore
 
 REJECTED_PERIODS_TABLE = "rejected_periods"
 
@@ -16,7 +15,7 @@ def month_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month windows of every run; runs with unusable periods are published
     to the rejected-periods table."""
     runs = tables.ingest_runs(start(spark), base_dir)
-    TableStore(spark).publish(REJECTED_PERIODS_TABLE, extract.rejected_periods(runs))
+    store(spark, base_dir).publish(REJECTED_PERIODS_TABLE, extract.rejected_periods(runs))
     return extract.month_windows(runs).select("run_id", "window_start", "window_end", "page_size")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import preset as P
-from civicflow.jobs import landing, raw, staging
+from civicflow.jobs import landing, raw, staging, store
 from civicflow.operators import layers
-from civicflow.sources.store import TableStore
 
 RAW_TABLE = "raw_tratada"
 STAGING_TABLE = "staging"
@@ -20,13 +19,13 @@ def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and publish the raw layer."""
-    return TableStore(spark).publish(RAW_TABLE, raw(spark, base_dir))
+    return store(spark, base_dir).publish(RAW_TABLE, raw(spark, base_dir))
 
 
 def staging_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the staging layer once and publish it; downstream jobs of a
     full build read the published version."""
-    return TableStore(spark).publish(STAGING_TABLE, staging(spark, base_dir))
+    return store(spark, base_dir).publish(STAGING_TABLE, staging(spark, base_dir))
 
 
 def _rule(spark, base_dir, source: str, result: str, rule) -> DataFrame:

@@ -6,10 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.jobs import landing, raw, staging
+from civicflow.jobs import landing, raw, staging, store
 from civicflow.operators import layers, marts, quality
 from civicflow.plans import build
-from civicflow.sources.store import TableStore
 
 QUARANTINE_TABLE = "landing_quarantine"
 ACCEPTED_TABLE = "landing_accepted"
@@ -33,9 +32,9 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish accepted rows unchanged and quarantined rows with their reason;
     return the quarantined rows."""
     accepted, quarantined = quality.split_bad_rows(landing(spark, base_dir))
-    store = TableStore(spark)
-    store.publish(ACCEPTED_TABLE, accepted)
-    return store.publish(QUARANTINE_TABLE, quarantined)
+    st = store(spark, base_dir)
+    st.publish(ACCEPTED_TABLE, accepted)
+    return st.publish(QUARANTINE_TABLE, quarantined)
 
 
 def unknown_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def compact_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the landed records as a Parquet table partitioned by the
     window year and month; each rewrite replaces only the months it holds."""
     df = quality.with_window_month(landing(spark, base_dir)).hint("rebalance", "year", "month")
-    return TableStore(spark).publish_partitions(COMPACT_TABLE, df, ["year", "month"])
+    return store(spark, base_dir).publish_partitions(COMPACT_TABLE, df, ["year", "month"])
 
 
 def layer_invariants(spark: SparkSession, base_dir: str) -> DataFrame:

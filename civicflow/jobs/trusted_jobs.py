@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.jobs import landing, staging
+from civicflow.jobs import landing, staging, store
 from civicflow.operators import layers, marts
-from civicflow.sources.store import TableStore
 
 FACTS_TABLE = "trusted_tempo_medio_resolucao"
 GENERAL_TABLE = "trusted_geral"
@@ -19,8 +18,8 @@ AGENCY_TIME_TABLE = "trusted_agencia_volume_x_tempo"
 AGENCY_SLOW_TABLE = "trusted_agencias_casos_lentos"
 
 
-def _publish_sorted(spark, name: str, df: DataFrame, count_name: str, keys: list[str]) -> DataFrame:
-    return TableStore(spark).publish(name, df).orderBy(*marts.served_order(count_name, keys))
+def _publish_sorted(spark, base_dir: str, name: str, df: DataFrame, count_name: str, keys: list[str]) -> DataFrame:
+    return store(spark, base_dir).publish(name, df).orderBy(*marts.served_order(count_name, keys))
 
 
 def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolution_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TableStore(spark).publish(FACTS_TABLE, layers.resolution_facts(staging(spark, base_dir)))
+    return store(spark, base_dir).publish(FACTS_TABLE, layers.resolution_facts(staging(spark, base_dir)))
 
 
 def general(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,18 +38,18 @@ def general(spark: SparkSession, base_dir: str) -> DataFrame:
 def add_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the 11-column general table, then a version with the empty
     channel column added."""
-    store = TableStore(spark)
+    st = store(spark, base_dir)
     name = GENERAL_TABLE + "_base"
-    base = store.publish(name, layers.general_base(staging(spark, base_dir)))
-    return store.publish(name, layers.add_column(base, "tipo_canal_abertura"))
+    base = st.publish(name, layers.general_base(staging(spark, base_dir)))
+    return st.publish(name, layers.add_column(base, "tipo_canal_abertura"))
 
 
 def backfill_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill the channel of the stored general table from staging and publish
     the result as a new version."""
-    store = TableStore(spark)
+    st = store(spark, base_dir)
     target = add_column(spark, base_dir)
-    return store.publish(GENERAL_TABLE + "_base", layers.backfill_column(target, staging(spark, base_dir)))
+    return st.publish(GENERAL_TABLE + "_base", layers.backfill_column(target, staging(spark, base_dir)))
 
 
 def value_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def value_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def general_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the dashboard's general table, channel added and backfilled."""
-    return TableStore(spark).publish(GENERAL_TABLE, general(spark, base_dir))
+    return store(spark, base_dir).publish(GENERAL_TABLE, general(spark, base_dir))
 
 
 def facts_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,35 +67,35 @@ def facts_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def by_complaint_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_sorted(spark, BY_TYPE_TABLE, marts.by_complaint_type(staging(spark, base_dir)),
+    return _publish_sorted(spark, base_dir, BY_TYPE_TABLE, marts.by_complaint_type(staging(spark, base_dir)),
                            "total_reclamacoes", ["tipo_reclamacao"])
 
 
 def by_borough(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_sorted(spark, BY_BOROUGH_TABLE, marts.by_borough(staging(spark, base_dir)),
+    return _publish_sorted(spark, base_dir, BY_BOROUGH_TABLE, marts.by_borough(staging(spark, base_dir)),
                            "total_reclamacoes", ["bairro"])
 
 
 def by_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_sorted(spark, BY_STATUS_TABLE, marts.by_status(staging(spark, base_dir)),
+    return _publish_sorted(spark, base_dir, BY_STATUS_TABLE, marts.by_status(staging(spark, base_dir)),
                            "total", ["status_reclamacao"])
 
 
 def by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_sorted(spark, BY_AGENCY_TABLE, marts.by_agency(staging(spark, base_dir)),
+    return _publish_sorted(spark, base_dir, BY_AGENCY_TABLE, marts.by_agency(staging(spark, base_dir)),
                            "total_reclamacoes", ["agencia", "nome_agencia"])
 
 
 def agency_volume_vs_time(spark: SparkSession, base_dir: str) -> DataFrame:
     stg = staging(spark, base_dir)
     df = marts.agency_volume_vs_time(layers.resolution_facts(stg), stg)
-    return _publish_sorted(spark, AGENCY_TIME_TABLE, df, "total_reclamacoes", ["agencia", "nome_agencia"])
+    return _publish_sorted(spark, base_dir, AGENCY_TIME_TABLE, df, "total_reclamacoes", ["agencia", "nome_agencia"])
 
 
 def agency_slow_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     stg = staging(spark, base_dir)
     df = marts.agency_slow_cases(layers.resolution_facts(stg), stg)
-    return _publish_sorted(spark, AGENCY_SLOW_TABLE, df, "casos_lentos", ["agencia", "nome_agencia"])
+    return _publish_sorted(spark, base_dir, AGENCY_SLOW_TABLE, df, "casos_lentos", ["agencia", "nome_agencia"])
 
 
 def by_channel(spark: SparkSession, base_dir: str) -> DataFrame:

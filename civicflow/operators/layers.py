@@ -50,17 +50,17 @@ def rename_columns(landing: DataFrame) -> DataFrame:
 _PARSERS = {"long": parse_long, "timestamp": parse_timestamp, "double": parse_double}
 
 
-def raw_typed(landing: DataFrame) -> DataFrame:
+def raw_typed(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename and type the 41 landing fields; unreadable values become NULL.
 
     No row is dropped.  ``source_file`` and any other extra column is left
-    out.
+    out unless named in ``keep``.
     """
     cols = []
     for src, dst, typ in P.LANDING_SPEC:
         parse = _PARSERS.get(typ)
         cols.append((parse(src) if parse else F.col(src)).alias(dst))
-    return landing.select(cols)
+    return landing.select(cols + [F.col(c) for c in keep])
 
 
 # ---------------------------------------------------------- cleaning rules
@@ -168,8 +168,12 @@ def resolution_class(days) -> Column:
 
 # ------------------------------------------------------------ staging layer
 
-def staging(raw: DataFrame) -> DataFrame:
-    """One cleaned row per raw row, 44 columns, in one projection."""
+def staging(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One cleaned row per raw row, 44 columns, in one projection.
+
+    Columns named in ``keep`` (raw values or extra columns) are carried
+    along under a ``raw_`` prefix when they clash with a staging column.
+    """
     cols = [F.col(c) for c in P.STAGING_PASSTHROUGH]
     cols += [
         clean_agency("agencia").alias("agencia"),
@@ -182,6 +186,7 @@ def staging(raw: DataFrame) -> DataFrame:
         status_resolution_class("status", "data_criacao", "data_fechamento").alias("categoria_tempo_resolucao"),
     ]
     cols += [fill_missing(c, P.NOT_PROVIDED).alias(c) for c in P.FILLED_TEXT]
+    cols += [F.col(c).alias("raw_" + c if c in P.STAGING_COLUMNS else c) for c in keep]
     return raw.select(cols)
 
 
