@@ -17,6 +17,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    import civicflow
+    ship_package(spark, civicflow)
     return spark
 
 
@@ -40,3 +42,46 @@ def checkpoint_dir(spark: SparkSession) -> str:
         root = warehouse_dir(spark) + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    The package folder is zipped (once per content hash) into
+    ``{warehouse}/_code/`` through the Hadoop file system API and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    name = os.path.basename(root)
+    files = []
+    for folder, dirs, names in os.walk(root):
+        dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+        files += [os.path.join(folder, n) for n in sorted(names) if n.endswith((".py", ".sql"))]
+    digest = hashlib.sha1()
+    for f in files:
+        digest.update(os.path.relpath(f, root).encode())
+        with open(f, "rb") as fh:
+            digest.update(fh.read())
+    tag = digest.hexdigest()[:12]
+    key = f"civicflow.shipped.{name}"
+    if spark.conf.get(key, None) == tag:
+        return
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in files:
+            zf.write(f, os.path.join(name, os.path.relpath(f, root)))
+    target = f"{warehouse_dir(spark)}/_code/{name}-{tag}.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
+    spark.sparkContext.addPyFile(fs.makeQualified(hpath).toString())
+    spark.conf.set(key, tag)
