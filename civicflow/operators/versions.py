@@ -22,7 +22,11 @@ from civicflow import preset as P
 from civicflow.operators import layers
 
 KEY = "chave_unica"
-EARLIEST = F.lit("0001-01-01 00:00:00").cast("timestamp")
+
+
+def earliest():
+    """A timestamp before every real one, for ordering missing times first."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
 
 def with_arrival(landing: DataFrame, listing: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def with_arrival(landing: DataFrame, listing: DataFrame) -> DataFrame:
     (landing time with missing as earliest, page path)."""
     pages = listing.select(F.col("path").alias("source_file"), F.col("modified_at").alias("arrived_at"))
     df = landing.join(pages, "source_file", "left")
-    return df.withColumn("_arrival", F.struct(F.coalesce("arrived_at", EARLIEST).alias("t"),
+    return df.withColumn("_arrival", F.struct(F.coalesce("arrived_at", earliest()).alias("t"),
                                               F.col("source_file").alias("p")))
 
 
@@ -52,7 +56,7 @@ def latest_version_per_key(landing: DataFrame, listing: DataFrame) -> DataFrame:
     """Per key, the row with the latest resolution update (NULL lowest); ties
     go to the later-arriving row."""
     raw = keyed_raw(landing, listing)
-    order = [F.coalesce("data_atualizacao_resolucao", EARLIEST), F.col("_arrival")]
+    order = [F.coalesce("data_atualizacao_resolucao", earliest()), F.col("_arrival")]
     cols = [c for c in P.RAW_COLUMNS if c != KEY] + ["source_file"]
     return _pick_latest(raw, order, cols)
 
@@ -61,7 +65,7 @@ def current_requests(landing: DataFrame, listing: DataFrame) -> DataFrame:
     """Staging values of the version :func:`latest_version_per_key` keeps."""
     raw = keyed_raw(landing, listing)
     stg = layers.staging(raw, keep=("data_atualizacao_resolucao", "source_file", "_arrival"))
-    order = [F.coalesce("raw_data_atualizacao_resolucao", EARLIEST), F.col("_arrival")]
+    order = [F.coalesce("raw_data_atualizacao_resolucao", earliest()), F.col("_arrival")]
     cols = [c for c in P.STAGING_COLUMNS if c != KEY] + ["source_file"]
     return _pick_latest(stg, order, cols).select(KEY, *cols)
 
@@ -80,7 +84,7 @@ def merge_rows(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
     rows = arriving.select(*MERGE_COLUMNS)
     if current is not None:
         rows = current.select(*MERGE_COLUMNS).unionByName(rows)
-    order = [F.coalesce("landed_at", EARLIEST), F.col("source_file")]
+    order = [F.coalesce("landed_at", earliest()), F.col("source_file")]
     cols = [c for c in MERGE_COLUMNS if c != KEY]
     return _pick_latest(rows, order, cols).select(*MERGE_COLUMNS)
 
