@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from civicflow import preset as P
 from civicflow.functions import month_start
 
-COUNT = F.count(F.lit(1))
+
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def top_addresses(stg: DataFrame, k: int = 20) -> DataFrame:
@@ -24,7 +27,7 @@ def top_addresses(stg: DataFrame, k: int = 20) -> DataFrame:
     addresses at or above it are ranked.
     """
     counts = (stg.where(F.col("endereco_incidente") != P.NOT_PROVIDED_TITLE)
-              .groupBy("endereco_incidente").agg(COUNT.alias("requests")))
+              .groupBy("endereco_incidente").agg(_count().alias("requests")))
     top = counts.orderBy(F.col("requests").desc()).limit(k).agg(F.min("requests")).first()[0]
     if top is None:
         return counts.withColumn("rank", F.lit(1)).limit(0)
@@ -35,14 +38,14 @@ def top_addresses(stg: DataFrame, k: int = 20) -> DataFrame:
 def top_types_per_borough(general: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent types per borough (rank <= k, ties kept)."""
     counts = (general.where(F.col("tipo_reclamacao").isNotNull())
-              .groupBy("bairro", "tipo_reclamacao").agg(COUNT.alias("requests")))
+              .groupBy("bairro", "tipo_reclamacao").agg(_count().alias("requests")))
     w = Window.partitionBy("bairro").orderBy(F.col("requests").desc())
     return counts.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def type_share_in_borough(general: DataFrame) -> DataFrame:
     """Each type's share of all of its borough's rows (NULL types in the divisor)."""
-    counts = general.groupBy("bairro", "tipo_reclamacao").agg(COUNT.alias("requests"))
+    counts = general.groupBy("bairro", "tipo_reclamacao").agg(_count().alias("requests"))
     w = Window.partitionBy("bairro")
     return (counts.withColumn("share", F.col("requests") / F.sum("requests").over(w))
             .where(F.col("tipo_reclamacao").isNotNull()))
@@ -54,12 +57,12 @@ def borough_status_pivot(stg: DataFrame) -> DataFrame:
     groups = [("resolvido", P.RESOLVED), ("em_andamento", P.IN_PROGRESS), ("cancelado", P.CANCELLED),
               ("nao_especificado", P.UNSPECIFIED)]
     return stg.groupBy("bairro").agg(*[F.count(F.when(s == v, 1)).alias(n) for n, v in groups],
-                                     COUNT.alias("total"))
+                                     _count().alias("total"))
 
 
 def agency_borough_rollup(stg: DataFrame) -> DataFrame:
     """Counts by agency and borough, agency subtotals and a grand total."""
-    return stg.rollup("agencia", "bairro").agg(COUNT.alias("total_reclamacoes"))
+    return stg.rollup("agencia", "bairro").agg(_count().alias("total_reclamacoes"))
 
 
 def _span(df: DataFrame, c: str):
@@ -70,7 +73,7 @@ def daily_volume_rolling(general: DataFrame, days: int = 7) -> DataFrame:
     """Daily requests per borough over the whole data span, zero days
     included, with a trailing ``days``-day average."""
     rows = general.where(F.col("data_criacao").isNotNull()).select("bairro", F.to_date("data_criacao").alias("day"))
-    counts = rows.groupBy("bairro", "day").agg(COUNT.alias("requests"))
+    counts = rows.groupBy("bairro", "day").agg(_count().alias("requests"))
     first, last = _span(counts, "day")
     if first is None:
         return counts.withColumn("avg_7d", F.lit(0.0)).limit(0)
@@ -86,7 +89,7 @@ def monthly_type_change(general: DataFrame) -> DataFrame:
     """Requests per type and month from its first to last month, with the
     month-over-month change."""
     rows = general.where(F.col("data_criacao").isNotNull() & F.col("tipo_reclamacao").isNotNull())
-    counts = rows.groupBy("tipo_reclamacao", month_start("data_criacao").alias("month")).agg(COUNT.alias("requests"))
+    counts = rows.groupBy("tipo_reclamacao", month_start("data_criacao").alias("month")).agg(_count().alias("requests"))
     spans = counts.groupBy("tipo_reclamacao").agg(F.min("month").alias("_a"), F.max("month").alias("_b"))
     calendar = spans.select("tipo_reclamacao", F.explode(
         F.sequence("_a", "_b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
@@ -101,7 +104,7 @@ def volume_spikes(stg: DataFrame, baseline_days: int = 28, min_requests: int = 1
     """Days when a type's requests exceed the mean of its previous
     ``baseline_days`` days by ``sigmas`` population standard deviations."""
     rows = stg.where(F.col("data_criacao").isNotNull() & F.col("tipo_reclamacao").isNotNull())
-    counts = rows.groupBy("tipo_reclamacao", F.to_date("data_criacao").alias("day")).agg(COUNT.alias("n"))
+    counts = rows.groupBy("tipo_reclamacao", F.to_date("data_criacao").alias("day")).agg(_count().alias("n"))
     last = counts.agg(F.max("day")).first()[0]
     if last is None:
         return counts.select("tipo_reclamacao", "day", F.col("n").alias("requests"),
@@ -126,14 +129,14 @@ def intake_hour_profile(stg: DataFrame) -> DataFrame:
     c = F.col("data_criacao")
     return stg.where(c.isNotNull()).groupBy(
         "tipo_canal_abertura", (F.weekday(c) + 1).cast("int").alias("weekday"), F.hour(c).cast("int").alias("hour")
-    ).agg(COUNT.alias("requests"))
+    ).agg(_count().alias("requests"))
 
 
 def agency_monthly_scorecard(general: DataFrame) -> DataFrame:
     """Per agency and creation month: requests, resolved share, mean days, slow cases."""
     rows = general.where(F.col("data_criacao").isNotNull())
     return rows.groupBy("agencia", month_start("data_criacao").alias("month")).agg(
-        COUNT.alias("requests"),
+        _count().alias("requests"),
         F.count(F.when(F.col("status_reclamacao") == P.RESOLVED, 1)).alias("resolved"),
         F.avg("dias_para_resolver").alias("mean_days"),
         F.count(F.when(F.col("categoria_tempo_resolucao") == P.SLOW, 1)).alias("slow"),
@@ -156,7 +159,7 @@ def grid_hotspots(stg: DataFrame, cells_per_degree: int = 100) -> DataFrame:
         F.floor(F.col("latitude") * cells_per_degree).cast("bigint").alias("lat_cell"),
         F.floor(F.col("longitude") * cells_per_degree).cast("bigint").alias("lon_cell"),
         "tipo_reclamacao")
-    per_type = rows.groupBy("lat_cell", "lon_cell", "tipo_reclamacao").agg(COUNT.alias("n"))
+    per_type = rows.groupBy("lat_cell", "lon_cell", "tipo_reclamacao").agg(_count().alias("n"))
     best = F.min(F.when(F.col("tipo_reclamacao").isNotNull(), F.struct((-F.col("n")).alias("k"), "tipo_reclamacao")))
     return per_type.groupBy("lat_cell", "lon_cell").agg(F.sum("n").alias("requests"), best.alias("_b")).select(
         "lat_cell", "lon_cell", "requests", F.col("_b.tipo_reclamacao").alias("top_type"))
@@ -165,7 +168,7 @@ def grid_hotspots(stg: DataFrame, cells_per_degree: int = 100) -> DataFrame:
 def zip_borough_conflicts(stg: DataFrame) -> DataFrame:
     """Postal codes reported under two or more boroughs, with each borough's share."""
     rows = stg.where(F.col("cep_incidente_padrao").isNotNull() & (F.col("bairro") != P.NOT_PROVIDED))
-    counts = rows.groupBy("cep_incidente_padrao", "bairro").agg(COUNT.alias("requests"))
+    counts = rows.groupBy("cep_incidente_padrao", "bairro").agg(_count().alias("requests"))
     w = Window.partitionBy("cep_incidente_padrao")
     return (counts.withColumn("_boroughs", F.count(F.lit(1)).over(w))
             .withColumn("share", F.col("requests") / F.sum("requests").over(w))
@@ -177,4 +180,4 @@ def distinct_addresses_per_zip(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
     exact row count."""
     addr = F.when(F.col("endereco_incidente") != P.NOT_PROVIDED_TITLE, F.col("endereco_incidente"))
     return stg.where(F.col("cep_incidente_padrao").isNotNull()).groupBy("cep_incidente_padrao").agg(
-        F.approx_count_distinct(addr, rsd).alias("approx_addresses"), COUNT.alias("rows"))
+        F.approx_count_distinct(addr, rsd).alias("approx_addresses"), _count().alias("rows"))

@@ -3,10 +3,16 @@ the views ``request_rows`` and ``page_files``."""
 
 from __future__ import annotations
 
+from civicflow import preset as P
 from civicflow.operators.layers_sql import (
     AS_OF_SQL, EARLIEST_SQL, RAW_SELECT, STAGING_SELECT, status_group_sql,
 )
 
+# Ties between different rows of one key, landing time and page are broken
+# by the rows' values, greatest first, as the Spark operators do.
+_RAW_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in P.RAW_COLUMNS if c != "chave_unica")
+_STAGING_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in P.STAGING_COLUMNS if c != "chave_unica")
+
 _RAW_ARRIVAL = RAW_SELECT.replace(
     "\nFROM request_rows",
     ", source_file, arrived_at\nFROM (SELECT r.*, timezone('UTC', pf.modified_at) AS arrived_at "
@@ -19,7 +25,7 @@ VERSIONS_WITH = f"""WITH raw AS (SELECT * FROM ({_RAW_ARRIVAL}) WHERE chave_unic
 staging AS ({_STAGING_ARRIVAL}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY chave_unica ORDER BY raw_upd DESC NULLS LAST,
-                               arrived_at DESC NULLS LAST, source_file DESC) AS rn
+                               arrived_at DESC NULLS LAST, source_file DESC, {_STAGING_TIES}) AS rn
   FROM staging
 ),
 cur AS (SELECT * FROM ranked WHERE rn = 1),
@@ -28,7 +34,7 @@ page_rows AS (SELECT DISTINCT chave_unica, status, arrived_at, source_file FROM
 LATEST_VERSION_PER_KEY_SQL = f"""WITH raw AS (SELECT * FROM ({_RAW_ARRIVAL}) WHERE chave_unica IS NOT NULL)
 SELECT chave_unica, status, data_criacao, data_fechamento, data_atualizacao_resolucao, source_file FROM (
   SELECT *, row_number() OVER (PARTITION BY chave_unica ORDER BY data_atualizacao_resolucao DESC NULLS LAST,
-                               arrived_at DESC NULLS LAST, source_file DESC) AS rn FROM raw) WHERE rn = 1"""
+                               arrived_at DESC NULLS LAST, source_file DESC, {_RAW_TIES}) AS rn FROM raw) WHERE rn = 1"""
 
 _VALID = (f"(data_fechamento >= data_criacao AND data_fechamento <= {AS_OF_SQL} "
           f"AND data_fechamento >= {EARLIEST_SQL})")
