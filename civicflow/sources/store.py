@@ -1,7 +1,7 @@
 """A versioned table store on any Hadoop file system.
 
 Each publish writes a complete new version under
-``{root}/{table}/v={version}``; Spark's commit leaves a ``_SUCCESS`` marker
+``{root}/{table}/cf_version={version}``; Spark's commit leaves a ``_SUCCESS`` marker
 once every task has committed, and readers only ever pick the newest
 version that carries it.  Replacing a table therefore never exposes a
 half-written table and never deletes anything: a failed or concurrent
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.session import warehouse_dir
 
+VERSION_KEY = "cf_version"
 SUCCESS = "_SUCCESS"
 RELEASED = "_RELEASED"
 
@@ -61,8 +62,9 @@ class TableStore:
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
         base = self.table_path(name)
-        return [d[2:] for d in self._children(base)
-                if d.startswith("v=") and self._committed(f"{base}/{d}")]
+        prefix = VERSION_KEY + "="
+        return [d[len(prefix):] for d in self._children(base)
+                if d.startswith(prefix) and self._committed(f"{base}/{d}")]
 
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
@@ -70,7 +72,7 @@ class TableStore:
     # -- whole tables
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
-        path = f"{self.table_path(name)}/v={_new_version()}"
+        path = f"{self.table_path(name)}/{VERSION_KEY}={_new_version()}"
         df.write.parquet(path)
         return self.read(name)
 
@@ -79,12 +81,12 @@ class TableStore:
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(name)}/v={versions[-1]}")
+        return self.spark.read.parquet(f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}")
 
     # -- partitioned tables
     def publish_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Write the partitions present in ``df`` as a new version of each."""
-        path = f"{self.table_path(name)}/v={_new_version()}"
+        path = f"{self.table_path(name)}/{VERSION_KEY}={_new_version()}"
         df.write.partitionBy(*partition_by).parquet(path)
         return self.read_partitions(name, partition_by)
 
@@ -93,13 +95,13 @@ class TableStore:
         base = self.table_path(name)
         latest: dict[tuple[str, ...], str] = {}
         for version in self.versions(name):
-            for leaf in self._leaves(f"{base}/v={version}", len(partition_by)):
+            for leaf in self._leaves(f"{base}/{VERSION_KEY}={version}", len(partition_by)):
                 latest[leaf] = version
         if not latest:
             raise FileNotFoundError(f"table {name!r} has no committed partition under {self.root}")
-        paths = [f"{base}/v={v}/" + "/".join(leaf) for leaf, v in sorted(latest.items())]
+        paths = [f"{base}/{VERSION_KEY}={v}/" + "/".join(leaf) for leaf, v in sorted(latest.items())]
         df = self.spark.read.option("basePath", base).parquet(*paths)
-        return df.drop("v")
+        return df.drop(VERSION_KEY)
 
     def _leaves(self, path: str, depth: int) -> list[tuple[str, ...]]:
         if depth == 0:
@@ -120,7 +122,7 @@ class TableStore:
         all the tables of a release or none of them.
         """
         version = _new_version()
-        base = f"{self.table_path(group)}/v={version}"
+        base = f"{self.table_path(group)}/{VERSION_KEY}={version}"
         for name, df in tables.items():
             df.write.parquet(f"{base}/{name}")
         fs, marker = self._fs(f"{base}/{RELEASED}")
@@ -130,11 +132,12 @@ class TableStore:
     def releases(self, group: str) -> list[str]:
         base = self.table_path(group)
         out = []
+        prefix = VERSION_KEY + "="
         for d in self._children(base):
-            if d.startswith("v="):
+            if d.startswith(prefix):
                 fs, marker = self._fs(f"{base}/{d}/{RELEASED}")
                 if fs.exists(marker):
-                    out.append(d[2:])
+                    out.append(d[len(prefix):])
         return out
 
     def read_group(self, group: str, name: str) -> DataFrame:
@@ -142,4 +145,4 @@ class TableStore:
         releases = self.releases(group)
         if not releases:
             raise FileNotFoundError(f"group {group!r} has no complete release under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(group)}/v={releases[-1]}/{name}")
+        return self.spark.read.parquet(f"{self.table_path(group)}/{VERSION_KEY}={releases[-1]}/{name}")
