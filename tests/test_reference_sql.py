@@ -9,9 +9,11 @@ import os
 import duckdb
 import pytest
 
-from civicflow.jobs import analytics_jobs, extract_jobs, layer_jobs, quality_jobs, trusted_jobs, version_jobs
+from civicflow.jobs import (
+    analytics_jobs, build_jobs, extract_jobs, layer_jobs, quality_jobs, trusted_jobs, version_jobs,
+)
 from civicflow.operators import analytics_sql, layers_sql, marts_sql, quality_sql, versions_sql
-from civicflow.plans import extract_sql
+from civicflow.plans import build_sql, extract_sql, merge_sql
 from tests.conftest import data_dir
 
 CASES = {
@@ -84,6 +86,10 @@ CASES = {
     "agency_speed_rank": (analytics_jobs.agency_speed_rank, analytics_sql.AGENCY_SPEED_RANK_SQL),
     "grid_hotspots": (analytics_jobs.grid_hotspots, analytics_sql.GRID_HOTSPOTS_SQL),
     "zip_borough_conflicts": (analytics_jobs.zip_borough_conflicts, analytics_sql.ZIP_BOROUGH_CONFLICTS_SQL),
+    "publish_trusted": (build_jobs.publish_trusted, build_sql.PUBLISH_TRUSTED_SQL),
+    "refresh_all_layers": (build_jobs.refresh_all_layers, build_sql.REFRESH_ALL_LAYERS_SQL),
+    "layer_invariants": (quality_jobs.layer_invariants, build_sql.LAYER_INVARIANTS_SQL),
+    "merge_new_pages": (version_jobs.merge_new_pages, merge_sql.MERGE_NEW_PAGES_SQL),
 }
 
 
