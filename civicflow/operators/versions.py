@@ -213,36 +213,79 @@ def resolution_days_quantiles(cur: DataFrame, as_of=P.AS_OF, accuracy: int = 10_
     )
 
 
+def _bucket(c, seconds: int):
+    """Fixed time buckets of ``seconds`` counted from the epoch."""
+    return F.call_function("div", F.unix_seconds(c), F.lit(seconds))
+
+
+WEEK_S = 7 * 86_400
+DAY_S = 86_400
+
+
 def repeat_location_complaints(cur: DataFrame, max_hours: float = 24.0) -> DataFrame:
     """Requests repeating the previous request of the same type at the same
-    address and borough within ``max_hours``."""
+    address and borough within ``max_hours``.
+
+    The previous request is found within week buckets of each group, so no
+    window ever holds more than one week of one address; a bucket's first
+    request is matched against the last request of the week before.  Weeks
+    are longer than ``max_hours``, so an earlier week can never hold a match.
+    """
     from pyspark.sql import Window
     from civicflow.functions import elapsed_hours
+    assert max_hours <= WEEK_S / 3600
     c = F.col("data_criacao")
+    group = ["tipo_reclamacao", "endereco_incidente", "bairro"]
     rows = cur.where(c.isNotNull() & F.col("tipo_reclamacao").isNotNull()
-                     & (F.col("endereco_incidente") != P.NOT_PROVIDED_TITLE))
-    w = Window.partitionBy("tipo_reclamacao", "endereco_incidente", "bairro").orderBy("data_criacao", KEY)
-    prev = rows.select(KEY, "data_criacao", F.lag(KEY).over(w).alias("previous_key"),
-                       F.lag("data_criacao").over(w).alias("_prev_c"))
-    return prev.where(F.col("previous_key").isNotNull()).select(
-        KEY, "previous_key", elapsed_hours("_prev_c", "data_criacao").alias("hours_since_previous")
-    ).where(F.col("hours_since_previous") <= max_hours)
+                     & (F.col("endereco_incidente") != P.NOT_PROVIDED_TITLE)).select(
+        *group, KEY, "data_criacao", _bucket(c, WEEK_S).alias("_w"))
+    w = Window.partitionBy(*group, "_w").orderBy("data_criacao", KEY)
+    local = rows.select(*group, "_w", KEY, "data_criacao",
+                        F.lag(KEY).over(w).alias("_pk"), F.lag("data_criacao").over(w).alias("_pc"))
+    last = rows.groupBy(*group, "_w").agg(F.max(F.struct("data_criacao", KEY)).alias("_last")) \
+        .select(*group, (F.col("_w") + 1).alias("_w"), "_last")
+    joined = local.join(last, [*group, "_w"], "left")
+    prev_key = F.coalesce("_pk", F.col("_last." + KEY))
+    prev_c = F.coalesce("_pc", F.col("_last.data_criacao"))
+    return joined.select(KEY, prev_key.alias("previous_key"),
+                         elapsed_hours(prev_c, F.col("data_criacao")).alias("hours_since_previous")) \
+        .where(F.col("previous_key").isNotNull() & (F.col("hours_since_previous") <= max_hours))
 
 
 def address_sessions(cur: DataFrame, gap_hours: float = 2.0) -> DataFrame:
     """Bursts of requests per address and borough, split by gaps longer than
-    ``gap_hours``; only bursts of at least two requests."""
+    ``gap_hours``; only bursts of at least two requests.
+
+    Sessions are first found within each address and day, so a window holds
+    at most one day of one address.  Only a day's first and last sessions
+    can continue across midnight (a day is longer than the gap), so those
+    few boundary sessions -- at most two per address and day -- are chained
+    in a second pass; all other sessions are already complete.
+    """
     from pyspark.sql import Window
     from civicflow.functions import elapsed_hours
+    assert gap_hours * 3600 <= DAY_S
     c = F.col("data_criacao")
-    rows = cur.where(c.isNotNull() & (F.col("endereco_incidente") != P.NOT_PROVIDED_TITLE))
-    part = ["endereco_incidente", "bairro"]
-    w = Window.partitionBy(*part).orderBy("data_criacao", KEY)
-    starts = rows.select(*part, KEY, "data_criacao", F.lag("data_criacao").over(w).alias("_prev"))
-    starts = starts.withColumn(
+    place = ["endereco_incidente", "bairro"]
+    rows = cur.where(c.isNotNull() & (F.col("endereco_incidente") != P.NOT_PROVIDED_TITLE)).select(
+        *place, KEY, "data_criacao", _bucket(c, DAY_S).alias("_d"))
+    w = Window.partitionBy(*place, "_d").orderBy("data_criacao", KEY)
+    starts = rows.withColumn("_prev", F.lag("data_criacao").over(w)).withColumn(
         "_new", F.when(F.col("_prev").isNull() | (elapsed_hours("_prev", "data_criacao") > gap_hours), 1).otherwise(0))
-    sessions = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (sessions.groupBy(*part, "_session").agg(
-        F.min("data_criacao").alias("session_start"), F.max("data_criacao").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"))
-        .where(F.col("requests") >= 2).drop("_session"))
+    local = (starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy(*place, "_d", "_sid").agg(F.min("data_criacao").alias("s"), F.max("data_criacao").alias("e"),
+                                                F.count(F.lit(1)).alias("n")))
+    per_day = Window.partitionBy(*place, "_d")
+    local = local.withColumn("_first", F.col("_sid") == 1).withColumn(
+        "_last", F.col("_sid") == F.max("_sid").over(per_day))
+    boundary = local.where(F.col("_first") | F.col("_last"))
+    inner = local.where(~(F.col("_first") | F.col("_last")))
+    wb = Window.partitionBy(*place).orderBy("s")
+    chained = boundary.withColumn("_pe", F.lag("e").over(wb)).withColumn(
+        "_cont", F.col("_first") & F.col("_pe").isNotNull() & (elapsed_hours("_pe", "s") <= gap_hours))
+    chained = chained.withColumn("_chain", F.sum(F.when(F.col("_cont"), 0).otherwise(1)).over(
+        wb.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = chained.groupBy(*place, "_chain").agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
+    sessions = merged.select(*place, "s", "e", "n").unionByName(inner.select(*place, "s", "e", "n"))
+    return sessions.where(F.col("n") >= 2).select(
+        *place, F.col("s").alias("session_start"), F.col("e").alias("session_end"), F.col("n").cast("bigint").alias("requests"))

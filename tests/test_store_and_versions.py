@@ -65,3 +65,58 @@ def test_status_history_and_reopened(spark):
                       (1, "Open", D(2024, 1, 12), None), (2, "Closed", D(2024, 1, 10), None)]
     reopened = [tuple(r) for r in versions.reopened_requests(lnd, listing).collect()]
     assert reopened == [(1, D(2024, 1, 11), D(2024, 1, 12), "Open")]
+
+
+def brute_sessions(rows, gap_h=2.0):
+    out = []
+    by_place = {}
+    for key, addr, c in rows:
+        by_place.setdefault(addr, []).append((c, key))
+    for addr, evs in by_place.items():
+        evs.sort()
+        cur = [evs[0]]
+        for e in evs[1:]:
+            if (e[0] - cur[-1][0]).total_seconds() / 3600 > gap_h:
+                out.append((addr, cur[0][0], cur[-1][0], len(cur))) if len(cur) >= 2 else None
+                cur = [e]
+            else:
+                cur.append(e)
+        if len(cur) >= 2:
+            out.append((addr, cur[0][0], cur[-1][0], len(cur)))
+    return sorted(out)
+
+
+def brute_repeats(rows, max_h=24.0):
+    out, by_group = [], {}
+    for key, addr, c in rows:
+        by_group.setdefault(addr, []).append((c, key))
+    for evs in by_group.values():
+        evs.sort()
+        for (pc, pk), (cc, ck) in zip(evs, evs[1:]):
+            h = (cc - pc).total_seconds() / 3600
+            if h <= max_h:
+                out.append((ck, pk, h))
+    return sorted(out)
+
+
+def test_sessions_and_repeats_across_day_and_week_edges(spark):
+    import random
+    random.seed(5)
+    # Made-up requests at three addresses: dense bursts across midnight and
+    # week edges, exact 2-hour and 24-hour gaps, and ties in time.
+    base = D(2024, 1, 6, 20)
+    rows, key = [], 1
+    for addr in ["A St", "B St", "C St"]:
+        t = base
+        for _ in range(120):
+            t = t + dt.timedelta(minutes=random.choice([5, 30, 90, 120, 121, 600, 1440, 1441, 3000]))
+            rows.append((key, addr, t))
+            key += 1
+    rows.append((key, "A St", rows[0][2]))
+    df = spark.createDataFrame([(k, a, "North", "Noise", c) for k, a, c in rows],
+                               "chave_unica long, endereco_incidente string, bairro string, tipo_reclamacao string, "
+                               "data_criacao timestamp")
+    got = sorted((r[0], r[2], r[3], r[4]) for r in versions.address_sessions(df).collect())
+    assert got == brute_sessions(rows)
+    got_rep = sorted((r[0], r[1], round(r[2], 9)) for r in versions.repeat_location_complaints(df).collect())
+    assert got_rep == [(a, b, round(h, 9)) for a, b, h in brute_repeats(rows)]
