@@ -23,7 +23,7 @@ from civicflow.functions import (
 __all__ = [
     "rename_columns", "raw_typed", "clean_agency", "clean_complaint_type", "standardize_zip",
     "clean_borough", "clean_channel", "status_group", "status_resolution_class", "fill_missing",
-    "days_to_resolve", "valid_close", "resolution_class", "staging", "landing_to_staging",
+    "days_to_resolve", "valid_close", "as_timestamp", "resolution_class", "staging", "landing_to_staging",
     "resolution_facts", "general_base", "add_column", "value_per_key", "backfill_column", "general_table",
 ]
 
@@ -32,7 +32,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ts(value) -> Column:
+def as_timestamp(value) -> Column:
+    """A datetime, ISO text or Column as a timestamp Column."""
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):
@@ -141,8 +142,8 @@ def days_to_resolve(created, closed, as_of=P.AS_OF) -> Column:
     return (
         F.when(f.isNull(), F.lit(0).cast("bigint"))
         .when(c.isNotNull() & (f < c), F.lit(0).cast("bigint"))
-        .when(f > _ts(as_of), F.lit(0).cast("bigint"))
-        .when(f < _ts(P.EARLIEST_VALID_CLOSE), F.lit(0).cast("bigint"))
+        .when(f > as_timestamp(as_of), F.lit(0).cast("bigint"))
+        .when(f < as_timestamp(P.EARLIEST_VALID_CLOSE), F.lit(0).cast("bigint"))
         .when(c.isNull(), F.lit(None).cast("bigint"))
         .otherwise(elapsed_days(c, f))
     )
@@ -153,7 +154,7 @@ def valid_close(created, closed, as_of=P.AS_OF) -> Column:
     time, not after ``as_of`` and not before 1901-01-01.  A missing creation
     time makes the close time unusable (NULL, which filters as false)."""
     c, f = _col(created), _col(closed)
-    return (f >= c) & (f <= _ts(as_of)) & (f >= _ts(P.EARLIEST_VALID_CLOSE))
+    return (f >= c) & (f <= as_timestamp(as_of)) & (f >= as_timestamp(P.EARLIEST_VALID_CLOSE))
 
 
 def resolution_class(days) -> Column:

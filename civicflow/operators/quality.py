@@ -101,8 +101,8 @@ def in_range(c: Column, start, end) -> Column:
 
 def created_range(landing: DataFrame, start, end) -> DataFrame:
     """Landed records whose readable creation time lies in [start, end)."""
-    from civicflow.operators.layers import _ts
-    return landing.where(in_range(parse_timestamp("created_date"), _ts(start), _ts(end)))
+    from civicflow.operators.layers import as_timestamp
+    return landing.where(in_range(parse_timestamp("created_date"), as_timestamp(start), as_timestamp(end)))
 
 
 def page_slice(landing: DataFrame, start, end, offset: int, limit: int) -> DataFrame:

@@ -170,7 +170,7 @@ def due_date_compliance(cur: DataFrame) -> DataFrame:
 def overdue_open_requests(cur: DataFrame, as_of) -> DataFrame:
     """Open requests whose due date passed before ``as_of``, with days overdue."""
     from civicflow.functions import elapsed_days
-    t = layers._ts(as_of)
+    t = layers.as_timestamp(as_of)
     due = F.col("data_vencimento")
     rows = cur.where((F.col("status_analise") == P.IN_PROGRESS) & due.isNotNull() & (due < t))
     return rows.select(KEY, "agencia", "tipo_reclamacao", "data_vencimento",

@@ -3,7 +3,6 @@ computed here by brute force."""
 
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
