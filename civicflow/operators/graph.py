@@ -5,8 +5,11 @@ every key starts with its own key as label; each round, an attribute takes
 the least label among its keys and a key the least label among its
 attributes.  Both steps are grouped minima (partial aggregates, so an
 attribute shared by a great many keys is reduced on the map side), and
-rounds continue until no label changes.  Each round's labels are
-checkpointed, so the plan stays one round deep however many rounds run.
+rounds continue until no label changes.  Each round also lets a key take
+its label's own label (pointer jumping), so a long chain of links
+converges in about log(length) rounds instead of one round per link.
+Each round's labels are checkpointed, so the plan stays one round deep
+however many rounds run.
 """
 
 from __future__ import annotations
@@ -41,8 +44,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         attr_label = edges.join(labels, KEY).groupBy("attr").agg(F.min("label").alias("label"))
         pulled = edges.join(attr_label, "attr").groupBy(KEY).agg(F.min("label").alias("pulled"))
-        new = (labels.join(pulled, KEY, "left")
-               .select(KEY, F.least("label", F.coalesce("pulled", "label")).alias("label"))
+        hop = (labels.join(pulled, KEY, "left")
+               .select(KEY, F.least("label", F.coalesce("pulled", "label")).alias("label")))
+        parent = hop.select(F.col(KEY).alias("label"), F.col("label").alias("grand"))
+        new = (hop.join(parent, "label", "left")
+               .select(KEY, F.least("label", F.coalesce("grand", "label")).alias("label"))
                .checkpoint())
         changed = new.join(labels.withColumnRenamed("label", "old"), KEY).where(F.col("label") != F.col("old")).count()
         labels = new

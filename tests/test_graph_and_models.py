@@ -109,3 +109,15 @@ def test_location_clusters_are_a_fixed_point(spark):
     d = ((m[["latitude", "longitude"]].values[:, None, :] - centres.values[None, :, :]) ** 2).sum(-1)
     own = d[np.arange(len(m)), [list(centres.index).index(c) for c in m.cluster_id]]
     assert (own <= d.min(1) + 1e-12).all()
+
+
+def test_long_chain_converges(spark):
+    # Made-up chain: key i shares a lot with key i + 1, so the component's
+    # diameter is the whole chain.
+    n = 64
+    rows = [(i, 1000 + (i + 1) // 2, None, "North") for i in range(n)]
+    rows += [(i, 2000 + i // 2, None, "North") for i in range(n)]
+    stg = spark.createDataFrame(rows, "chave_unica long, bbl long, endereco_incidente string, bairro string")
+    got = {r[0]: (r[1], r[2]) for r in graph.linked_request_groups(stg).collect()}
+    edges = [tuple(r) for r in graph.link_attributes(stg).collect()]
+    assert got == union_find(list(range(n)), edges)
