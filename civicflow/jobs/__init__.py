@@ -43,7 +43,20 @@ def raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.raw_typed(landing(spark, base_dir))
 
 
+STAGING_TABLE = "staging"
+
+
 def staging(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging computed lazily from the landed records; a single job reads
-    only the staging columns it needs."""
-    return layers.staging(raw(spark, base_dir))
+    """The published staging table, built once per input.
+
+    When the newest published staging version was built from the same
+    landed files by the same code it is read back; otherwise staging is
+    built from the landed records, published, and read back.  Downstream
+    jobs thus read the written table and prune it to the columns they use.
+    """
+    st = store(start(spark), base_dir)
+    source = st.fingerprint([tables.table_path(base_dir, tables.REQUEST_ROWS)]) + "/" + session.code_digest()
+    current = st.read_current(STAGING_TABLE, source)
+    if current is not None:
+        return current
+    return st.publish(STAGING_TABLE, layers.staging(raw(spark, base_dir)), source=source)

@@ -23,9 +23,9 @@ def raw_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staging_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the staging layer once and publish it; downstream jobs of a
-    full build read the published version."""
-    return store(spark, base_dir).publish(STAGING_TABLE, staging(spark, base_dir))
+    """The staging layer, published once per input; downstream jobs read
+    the published version."""
+    return staging(spark, base_dir)
 
 
 def _rule(spark, base_dir, source: str, result: str, rule) -> DataFrame:

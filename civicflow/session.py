@@ -44,20 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ship_package(spark: SparkSession, package) -> None:
-    """Make a Python package importable in executor Python workers.
-
-    The package folder is zipped (once per content hash) into
-    ``{warehouse}/_code/`` through the Hadoop file system API and added with
-    ``addPyFile``, which distributes it to every executor.
-    """
+def _package_files(package) -> tuple[str, list[str], str]:
+    """(package folder, its source files, a digest of their names and contents)."""
     import hashlib
-    import io
     import os
-    import zipfile
 
     root = os.path.dirname(os.path.abspath(package.__file__))
-    name = os.path.basename(root)
     files = []
     for folder, dirs, names in os.walk(root):
         dirs[:] = sorted(d for d in dirs if d != "__pycache__")
@@ -67,7 +59,29 @@ def ship_package(spark: SparkSession, package) -> None:
         digest.update(os.path.relpath(f, root).encode())
         with open(f, "rb") as fh:
             digest.update(fh.read())
-    tag = digest.hexdigest()[:12]
+    return root, files, digest.hexdigest()[:12]
+
+
+def code_digest() -> str:
+    """Digest of this package's source, so results built by other code are
+    never mistaken for current ones."""
+    import civicflow
+    return _package_files(civicflow)[2]
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    The package folder is zipped (once per content hash) into
+    ``{warehouse}/_code/`` through the Hadoop file system API and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import io
+    import os
+    import zipfile
+
+    root, files, tag = _package_files(package)
+    name = os.path.basename(root)
     key = f"civicflow.shipped.{name}"
     if spark.conf.get(key, None) == tag:
         return

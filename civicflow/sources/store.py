@@ -26,6 +26,7 @@ from civicflow.session import warehouse_dir
 VERSION_KEY = "cf_version"
 SUCCESS = "_SUCCESS"
 RELEASED = "_RELEASED"
+SOURCE = "_SOURCE"
 
 
 def _new_version() -> str:
@@ -70,12 +71,59 @@ class TableStore:
         return bool(self.versions(name))
 
     # -- whole tables
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new current version of ``name`` and return it read back."""
+    def publish(self, name: str, df: DataFrame, source: str | None = None) -> DataFrame:
+        """Write ``df`` as the new current version of ``name`` and return it read back.
+
+        ``source`` (a fingerprint of the inputs) is kept beside the version
+        so :meth:`read_current` can tell whether it is still up to date.
+        """
         path = f"{self.table_path(name)}/{VERSION_KEY}={_new_version()}"
         df.write.parquet(path)
+        if source is not None:
+            fs, marker = self._fs(f"{path}/{SOURCE}")
+            out = fs.create(marker, True)
+            out.write(bytearray(source.encode("utf-8")))
+            out.close()
         return self.read(name)
 
+    def read_current(self, name: str, source: str) -> DataFrame | None:
+        """The newest committed version of ``name`` built from ``source``, or
+        None when the newest version was built from other inputs."""
+        versions = self.versions(name)
+        if not versions:
+            return None
+        path = f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}"
+        fs, marker = self._fs(f"{path}/{SOURCE}")
+        if not fs.exists(marker):
+            return None
+        stream = fs.open(marker)
+        try:
+            data = bytearray()
+            buf = self.spark.sparkContext._gateway.new_array(self.spark.sparkContext._jvm.byte, 4096)
+            while True:
+                n = stream.read(buf)
+                if n <= 0:
+                    break
+                data += bytes(buf[:n])
+        finally:
+            stream.close()
+        return self.spark.read.parquet(path) if data.decode("utf-8") == source else None
+
+    def fingerprint(self, paths: list[str]) -> str:
+        """Digest of the files under ``paths`` (path, size, modification time)."""
+        import hashlib
+        digest = hashlib.sha1()
+        for p in paths:
+            fs, hpath = self._fs(p)
+            files = fs.listFiles(hpath, True)
+            entries = []
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+            for e in sorted(entries):
+                digest.update(e.encode("utf-8"))
+        return digest.hexdigest()
+
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
         versions = self.versions(name)

@@ -10,9 +10,13 @@ FETCH_LOG = "fetch_log"
 INGEST_RUNS = "ingest_runs"
 
 
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``{base_dir}/{name}.parquet`` as a DataFrame (schema from the file)."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
