@@ -29,6 +29,12 @@ RELEASED = "_RELEASED"
 SOURCE = "_SOURCE"
 
 
+def _source_marker(source: str) -> str:
+    """Marker file whose name records the inputs a version was built from."""
+    import hashlib
+    return f"{SOURCE}_{hashlib.sha1(source.encode('utf-8')).hexdigest()}"
+
+
 def _new_version() -> str:
     # Sortable by creation time; the random suffix keeps concurrent writers apart.
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
@@ -80,10 +86,8 @@ class TableStore:
         path = f"{self.table_path(name)}/{VERSION_KEY}={_new_version()}"
         df.write.parquet(path)
         if source is not None:
-            fs, marker = self._fs(f"{path}/{SOURCE}")
-            out = fs.create(marker, True)
-            out.write(bytearray(source.encode("utf-8")))
-            out.close()
+            fs, marker = self._fs(f"{path}/{_source_marker(source)}")
+            fs.create(marker, True).close()
         return self.read(name)
 
     def read_current(self, name: str, source: str) -> DataFrame | None:
@@ -93,21 +97,8 @@ class TableStore:
         if not versions:
             return None
         path = f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}"
-        fs, marker = self._fs(f"{path}/{SOURCE}")
-        if not fs.exists(marker):
-            return None
-        stream = fs.open(marker)
-        try:
-            data = bytearray()
-            buf = self.spark.sparkContext._gateway.new_array(self.spark.sparkContext._jvm.byte, 4096)
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                data += bytes(buf[:n])
-        finally:
-            stream.close()
-        return self.spark.read.parquet(path) if data.decode("utf-8") == source else None
+        fs, marker = self._fs(f"{path}/{_source_marker(source)}")
+        return self.spark.read.parquet(path) if fs.exists(marker) else None
 
     def fingerprint(self, paths: list[str]) -> str:
         """Digest of the files under ``paths`` (path, size, modification time)."""

@@ -120,3 +120,21 @@ def test_sessions_and_repeats_across_day_and_week_edges(spark):
     assert got == brute_sessions(rows)
     got_rep = sorted((r[0], r[1], round(r[2], 9)) for r in versions.repeat_location_complaints(df).collect())
     assert got_rep == [(a, b, round(h, 9)) for a, b, h in brute_repeats(rows)]
+
+
+def test_store_reuses_a_version_only_for_the_same_inputs(spark, scratch_dir):
+    import os
+    store = TableStore(spark, scratch_dir + "/tables")
+    src = scratch_dir + "/in"
+    os.makedirs(src)
+    with open(src + "/a.txt", "w") as fh:
+        fh.write("one")
+    first = store.fingerprint([src])
+    store.publish("t", spark.createDataFrame([(1,)], "a int"), source=first)
+    assert store.read_current("t", first).first()[0] == 1
+    with open(src + "/b.txt", "w") as fh:
+        fh.write("two")
+    second = store.fingerprint([src])
+    assert second != first and store.read_current("t", second) is None
+    store.publish("t", spark.createDataFrame([(2,)], "a int"))
+    assert store.read_current("t", first) is None
