@@ -10,8 +10,8 @@ from __future__ import annotations
 import datetime as _dt
 
 # The 41 landing fields in source order, each with its raw-layer name and
-# raw type.  Landing binds fields by position, so this order is the contract
-# with every landed page file.
+# raw type.  Landing binds fields by position, so every landed page file must
+# hold its fields in this order.
 LANDING_SPEC: list[tuple[str, str, str]] = [
     ("unique_key", "chave_unica", "long"),
     ("created_date", "data_criacao", "timestamp"),
