@@ -51,6 +51,10 @@ def due_date_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.due_date_compliance(current(spark, base_dir))
 
 
+def agency_sla_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.agency_sla_breaches(current(spark, base_dir))
+
+
 def overdue_open_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.overdue_open_requests(current(spark, base_dir), OVERDUE_AS_OF)
 

@@ -167,6 +167,24 @@ def due_date_compliance(cur: DataFrame) -> DataFrame:
     ).withColumn("share", F.col("on_time") / F.col("with_due"))
 
 
+def agency_sla_breaches(cur: DataFrame) -> DataFrame:
+    """Per agency, complaint type and closing month: resolved requests with a
+    due date, how many closed after it, and the most whole days one was late.
+
+    The groups are few and aggregate map-side, so a busy agency or month
+    adds no skew.
+    """
+    from civicflow.functions import elapsed_days
+    f, due = F.col("data_fechamento"), F.col("data_vencimento")
+    rows = cur.where((F.col("status_analise") == P.RESOLVED) & f.isNotNull() & due.isNotNull())
+    late = f > due
+    return rows.groupBy("agencia", "tipo_reclamacao", F.trunc(f, "month").alias("close_month")).agg(
+        F.count(F.lit(1)).alias("with_due"),
+        F.count(F.when(late, 1)).alias("breaches"),
+        F.max(F.when(late, elapsed_days(due, f))).alias("max_days_late"),
+    )
+
+
 def overdue_open_requests(cur: DataFrame, as_of) -> DataFrame:
     """Open requests whose due date passed before ``as_of``, with days overdue."""
     from civicflow.functions import elapsed_days

@@ -52,6 +52,15 @@ SELECT agencia, count(*) AS with_due, count(CASE WHEN data_fechamento <= data_ve
 FROM cur WHERE status_analise = 'Resolvido' AND data_fechamento IS NOT NULL AND data_vencimento IS NOT NULL
 GROUP BY agencia"""
 
+AGENCY_SLA_BREACHES_SQL = VERSIONS_WITH + """
+SELECT agencia, tipo_reclamacao, CAST(date_trunc('month', data_fechamento) AS DATE) AS close_month,
+       count(*) AS with_due,
+       count(CASE WHEN data_fechamento > data_vencimento THEN 1 END) AS breaches,
+       max(CASE WHEN data_fechamento > data_vencimento
+                THEN (epoch_us(data_fechamento) - epoch_us(data_vencimento)) // 86400000000 END) AS max_days_late
+FROM cur WHERE status_analise = 'Resolvido' AND data_fechamento IS NOT NULL AND data_vencimento IS NOT NULL
+GROUP BY agencia, tipo_reclamacao, CAST(date_trunc('month', data_fechamento) AS DATE)"""
+
 OVERDUE_OPEN_REQUESTS_SQL = VERSIONS_WITH + """
 SELECT chave_unica, agencia, tipo_reclamacao, data_vencimento,
        (epoch_us(TIMESTAMP '2025-02-01 00:00:00') - epoch_us(data_vencimento)) // 86400000000 AS days_overdue

@@ -69,6 +69,7 @@ CASES = {
     "reopened_requests": (version_jobs.reopened_requests, versions_sql.REOPENED_REQUESTS_SQL),
     "closure_cohorts": (version_jobs.closure_cohorts, versions_sql.CLOSURE_COHORTS_SQL),
     "due_date_compliance": (version_jobs.due_date_compliance, versions_sql.DUE_DATE_COMPLIANCE_SQL),
+    "agency_sla_breaches": (version_jobs.agency_sla_breaches, versions_sql.AGENCY_SLA_BREACHES_SQL),
     "overdue_open_requests": (version_jobs.overdue_open_requests, versions_sql.OVERDUE_OPEN_REQUESTS_SQL),
     "open_backlog_by_day": (version_jobs.open_backlog_by_day, versions_sql.OPEN_BACKLOG_BY_DAY_SQL),
     "repeat_location_complaints": (version_jobs.repeat_location_complaints, versions_sql.REPEAT_LOCATION_COMPLAINTS_SQL),
