@@ -58,6 +58,11 @@ def page_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                                        tables.request_rows(spark, base_dir))
 
 
+def landing_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    start(spark)
+    return extract.landing_freshness(tables.fetch_log(spark, base_dir), tables.page_files(spark, base_dir))
+
+
 def fetch_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract.fetch_latency_quantiles(tables.fetch_log(start(spark), base_dir))
 

@@ -86,6 +86,15 @@ SELECT month, count(*) AS pages_requested, CAST(sum(CASE WHEN landed THEN 1 ELSE
        CAST(coalesce(sum(CASE WHEN landed THEN records END), 0) AS BIGINT) AS rows_landed
 FROM j GROUP BY month"""
 
+LANDING_FRESHNESS_SQL = """
+WITH w AS (SELECT DISTINCT path, CAST(date_trunc('month', timezone('UTC', window_start)) AS DATE) AS month, window_end
+           FROM fetch_log),
+f AS (SELECT path, modified_at FROM page_files WHERE NOT ends_with(path, '.tmp'))
+SELECT month, count(DISTINCT path) AS pages_landed, max(window_end) AS window_end,
+       min(modified_at) AS first_landed_at, max(modified_at) AS last_landed_at,
+       (epoch_us(max(modified_at)) - epoch_us(max(window_end))) / 3600000000 AS lag_hours
+FROM w JOIN f USING (path) GROUP BY month"""
+
 HEADER_DRIFT_SQL = f"""
 WITH f AS (
   SELECT path, header_line, string_split(header_line, ',') AS h,

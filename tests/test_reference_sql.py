@@ -54,6 +54,7 @@ CASES = {
     "retry_failed_pages": (extract_jobs.retry_failed_pages, extract_sql.RETRY_FAILED_PAGES_SQL),
     "fetch_error_summary": (extract_jobs.fetch_error_summary, extract_sql.FETCH_ERROR_SUMMARY_SQL),
     "page_reconciliation": (extract_jobs.page_reconciliation, extract_sql.PAGE_RECONCILIATION_SQL),
+    "landing_freshness": (extract_jobs.landing_freshness, extract_sql.LANDING_FRESHNESS_SQL),
     "header_drift": (extract_jobs.header_drift, extract_sql.HEADER_DRIFT_SQL),
     "column_quality_profile": (quality_jobs.column_quality_profile, quality_sql.COLUMN_QUALITY_PROFILE_SQL),
     "exact_duplicate_rows": (quality_jobs.exact_duplicate_rows, quality_sql.EXACT_DUPLICATE_ROWS_SQL),
