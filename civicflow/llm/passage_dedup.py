@@ -59,8 +59,32 @@ def _sketch_parts(hashes: np.ndarray, width_bits: int) -> Iterator[tuple[int, by
                 yield row * _BLOCKS + block, len(once).to_bytes(4, "little") + once + again
 
 
-def repeated_cells(texts: DataFrame, window: int, width_bits: int) -> np.ndarray:
-    """One bit for each cell of the merged sketch: whether it counts two or more."""
+class Sketch:
+    """Which cells of the merged sketch count two or more.
+
+    Travels as compressed blocks, since every executor keeps a copy on disk; a
+    worker opens them once."""
+
+    def __init__(self, blocks: dict[int, bytes], width_bits: int):
+        self.blocks, self.width_bits, self.bits = blocks, width_bits, None
+
+    def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the windows that every row of the sketch counts twice."""
+        if self.bits is None:
+            size = (1 << self.width_bits) // _BLOCKS // 8
+            bits = np.zeros((len(_SALTS) * _BLOCKS, size), np.uint8)
+            for block, data in self.blocks.items():
+                bits[block] = np.frombuffer(pa.decompress(data, size, codec="zstd"), np.uint8)
+            self.bits = bits.reshape(len(_SALTS), -1)
+        left = np.arange(len(hashes))
+        for row, bits in enumerate(self.bits):
+            cells = _cells(hashes[left], row, self.width_bits)
+            left = left[(bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1]
+        return left
+
+
+def count_windows(texts: DataFrame, window: int, width_bits: int) -> Sketch:
+    """The merged sketch of all windows of ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
 
@@ -91,19 +115,8 @@ def repeated_cells(texts: DataFrame, window: int, width_bits: int) -> np.ndarray
     def finish(counts: np.ndarray) -> bytes:
         return pa.compress(np.packbits(counts == 2, bitorder="little").tobytes(), codec="zstd", asbytes=True)
 
-    bits = np.zeros((len(_SALTS) * _BLOCKS, size // 8), np.uint8)
-    for block, data in merge_blocks(texts.mapInArrow(count, "block int, data binary"), merge, finish).toLocalIterator():
-        bits[block] = np.frombuffer(pa.decompress(bytes(data), size // 8, codec="zstd"), np.uint8)
-    return bits.reshape(len(_SALTS), -1)
-
-
-def _maybe_repeated(hashes: np.ndarray, bits: np.ndarray, width_bits: int) -> np.ndarray:
-    """Numbers of the windows that every row of the sketch counts twice."""
-    left = np.arange(len(hashes))
-    for row in range(len(_SALTS)):
-        cells = _cells(hashes[left], row, width_bits)
-        left = left[(bits[row][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1]
-    return left
+    rows = merge_blocks(texts.mapInArrow(count, "block int, data binary"), merge, finish).toLocalIterator()
+    return Sketch({block: bytes(data) for block, data in rows}, width_bits)
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits: int = 29) -> DataFrame:
@@ -120,15 +133,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits:
     spark = ready(documents).sparkSession
     place = {"doc_rank": F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))), "text_key": F.xxhash64("text")}
     texts = documents.select("text")
-    bits = spark.sparkContext.broadcast(repeated_cells(texts, window, width_bits))
+    sketch = spark.sparkContext.broadcast(count_windows(texts, window, width_bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = bits.value
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 words = Words(part.column("text"), RULE)
                 hashes, row, begin = words.windows(window)
-                at = _maybe_repeated(hashes, sketch, width_bits)
+                at = sketch.value.maybe_repeated(hashes)
                 row, begin = row[at], begin[at]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_rank").take(pa.array(row)), part.column("text_key").take(pa.array(row)),
@@ -137,7 +149,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits:
                     names=["doc_rank", "text_key", "first_word", "hash", "check"])
 
     found = documents.select("text", *(c.alias(n) for n, c in place.items())).mapInArrow(
-        candidates, "doc_rank long, text_key long, first_word int, hash long, check int").checkpoint()
+        candidates, "doc_rank long, text_key long, first_word int, hash long, check int")
     firsts = found.groupBy("hash", "check").agg(F.min("doc_rank").alias("holder"), F.max("doc_rank").alias("last")).where("holder < last").drop("last")
     cuts = (found.join(firsts, ["hash", "check"]).where("doc_rank > holder")
             .groupBy("doc_rank", "text_key").agg(F.collect_set("first_word").alias("cut_at")))
