@@ -7,6 +7,7 @@ plain ASCII, so a byte rule and a character rule agree on every text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +35,15 @@ def ready(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared checkpoint folder and read back: lost
+    executors cost nothing that came before, and Spark plans what follows by its
+    real size."""
+    folder = f"{checkpoint_dir(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that each input bit reaches all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -73,7 +83,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
+    return np.ascontiguousarray(whole[offsets[0]:offsets[-1]]), offsets - offsets[0]
 
 
 class Words:

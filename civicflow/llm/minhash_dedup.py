@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, binary_rows, ready
+from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, binary_rows, ready, stored
 from civicflow.llm.components import components
 
 RULE = WordRule(WHITE_SPACE, lower=True)
@@ -112,11 +112,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
     """
     spark = ready(documents).sparkSession
     docs = documents.select("doc_id", "text")
-    rows = add_columns(docs, "n_shingles long, set_id binary, bands array<long>", _sketch(size)).drop("text").checkpoint()
+    rows = stored(add_columns(docs, "n_shingles long, set_id binary, bands array<long>", _sketch(size)).drop("text"))
     sets = rows.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("set_id", "first.*")
     members = sets.select("set_id", "doc_id", F.posexplode("bands").alias("band", "key"))
     crowded = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = members.join(crowded, ["band", "key"]).checkpoint()
+    members = stored(members.join(crowded, ["band", "key"]))
     needed = members.select("doc_id").distinct()
     texts = docs.join(needed, "doc_id", "left_semi")
 
@@ -126,8 +126,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
             return [pa.array([_digest(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()), binary_rows(hashes, cuts)]
         return whole
 
-    whole = add_columns(texts, "set_id binary, shingles binary", start).drop("text").join(
-        members.select("set_id", "doc_id").distinct(), ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"]).drop("doc_id").checkpoint()
+    whole = stored(add_columns(texts, "set_id binary, shingles binary", start).drop("text").join(
+        members.select("set_id", "doc_id").distinct(), ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"]).drop("doc_id"))
     links, roots, turn = None, None, 0
     while True:
         open_members = members.select("set_id", "band", "key")
@@ -141,7 +141,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
                  .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct())
         pairs = (pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
                  .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-        found = pairs.mapInArrow(_similar(least), "a binary, b binary").checkpoint()
+        found = stored(pairs.mapInArrow(_similar(least), "a binary, b binary"))
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)

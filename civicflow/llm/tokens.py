@@ -10,14 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from civicflow.llm.arrow_text import text_buffer
+
 KEPT_WORDS = 1_000_000
 LONG_TEXT = 1 << 16
 _SAFE_CUT = re.compile("(?<=[a-z]) (?=[a-z])")
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: Byte-level vocabularies write bytes that don't print as the letters from U+0100 on, in order.
+_BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0, 33), *range(127, 161), 173])}
 _open: dict[str, "TextEncoder"] = {}
 
 
@@ -104,8 +110,10 @@ class WordEncoder(TextEncoder):
         super().__init__(path)
         self.marks = sorted({t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()})
         self.ignores_case = self.encode_strings(["THE Cat"]) == self.encode_strings(["the cat"])
-        plain = "nightingale"  # a plain word reaches the model as it is
-        self.model = self.tokenizer.model if [t.id for t in self.tokenizer.model.tokenize(plain)] == self.encode_strings([plain])[0] else None
+        self.model = self.tokenizer.model
+        words = ["nightingale", "élève", "straße", "и"]  # the short way must give what the library gives
+        if [self._tokenize(w) for w in words] != self.encode_strings(words):
+            self.model = None
         self.forget()
 
     def forget(self) -> None:
@@ -113,10 +121,14 @@ class WordEncoder(TextEncoder):
         self.ids = [np.zeros(0, np.uint32)]
         self.sizes: list[int] = []
 
+    def _tokenize(self, word: str) -> list[int]:
+        """Ids of a plain word, which reaches a byte-level model letter by letter."""
+        return [t.id for t in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+
     def _learn(self, words: list[str]) -> None:
-        plain = [w.isascii() and w.isalpha() and w.islower() and self.model is not None for w in words]
+        plain = [self.model is not None and w.isalpha() and w == w.lower() and (w.isascii() or unicodedata.is_normalized("NFC", w)) for w in words]
         rest = iter(self.encode_strings([w for w, p in zip(words, plain) if not p]))
-        ids = [[t.id for t in self.model.tokenize(w)] if p else next(rest) for w, p in zip(words, plain)]
+        ids = [self._tokenize(w) if p else next(rest) for w, p in zip(words, plain)]
         for word, own in zip(words, ids):
             self.number[word] = len(self.sizes)
             self.sizes.append(len(own))
@@ -136,8 +148,9 @@ class WordEncoder(TextEncoder):
 
     def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(number of each word part, row offsets in them)."""
-        texts = texts.fill_null("").cast(pa.large_string())
-        words = pc.split_pattern(pc.ascii_lower(texts) if self.ignores_case else texts, " ")
+        data, offsets = text_buffer(texts)
+        data = _LOWER[data] if self.ignores_case else data
+        words = pc.split_pattern(pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]), " ")
         rows = words.offsets.to_numpy()
         rows = rows - rows[0]
         coded = words.flatten().dictionary_encode()

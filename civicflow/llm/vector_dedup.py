@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.arrow_text import ready
+from civicflow.llm.arrow_text import ready, stored
 from civicflow.llm.components import components
 
 
@@ -77,9 +77,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, sample: int
     vectors that k-means learns from; all are compared.
     """
     spark = ready(vectors).sparkSession
-    rows = vectors.select("vec_id", "embedding").mapInArrow(_read, "vec_id long, key binary, unit binary").checkpoint()
+    rows = stored(vectors.select("vec_id", "embedding").mapInArrow(_read, "vec_id long, key binary, unit binary"))
     rows_with_id = rows.where("vec_id IS NOT NULL AND key IS NOT NULL")
-    points = rows_with_id.groupBy("key").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("unit").alias("unit")).checkpoint()
+    points = stored(rows_with_id.groupBy("key").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("unit").alias("unit")))
 
     widths = [r[0] for r in points.select(F.octet_length("unit")).distinct().limit(1_000).collect()]
     count = points.count()
@@ -107,7 +107,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, sample: int
             at, cell, lives = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(at, pa.int64())) for c in ("key", "first", "copies", "unit")), pa.array(cell, pa.int64()), pa.array(lives, pa.bool_())], names=["key", "first", "copies", "unit", "cell", "lives"])
 
-    placed = points.mapInArrow(place, "key binary, first long, copies long, unit binary, cell long, lives boolean").checkpoint()
+    placed = stored(points.mapInArrow(place, "key binary, first long, copies long, unit binary, cell long, lives boolean"))
     parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
     placed = placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -130,7 +130,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, sample: int
         keep = (links > 0) | (ids != roots)
         return pa.table({"a": ids[keep], "b": roots[keep], "links": links[keep].astype(np.int64)})
 
-    found = left.unionByName(right).groupBy("cell", "i", "j").applyInArrow(compare, "a long, b long, links long").checkpoint()
+    found = stored(left.unionByName(right).groupBy("cell", "i", "j").applyInArrow(compare, "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     roots = components(found.select("a", "b")).withColumnRenamed("node", "first")
     named = points.select("key", "first").join(links, "first", "left").join(roots, "first", "left").select(
