@@ -132,10 +132,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
     while True:
         open_members = members.select("set_id", "band", "key")
         if roots is None:
-            open_members = open_members.withColumn("root", F.col("set_id"))
-        else:
-            open_members = open_members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        rank = F.struct(F.xxhash64("root", F.lit(turn)), F.xxhash64("set_id", *([F.col("band")] if turn else []), F.lit(turn)), "root", F.col("set_id").alias("centre"))
+            open_members = open_members.withColumns({"root": F.col("set_id"), "size": F.lit(1).cast("long")})
+        else:  # the centre comes from the largest group, so only documents outside it are compared
+            sized = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "root")
+            open_members = (open_members.join(sized.withColumnRenamed("node", "set_id"), "set_id", "left")
+                            .withColumns({"root": F.coalesce("root", "set_id"), "size": F.coalesce("size", F.lit(1))}))
+        rank = F.struct((-F.col("size")).alias("size"), F.xxhash64("root"), F.xxhash64("set_id", *([F.col("band")] if turn else []), F.lit(turn)), "root", F.col("set_id").alias("centre"))
         centres = open_members.groupBy("band", "key").agg(F.min(rank).alias("c")).select("band", "key", F.col("c.root").alias("centre_root"), "c.centre")
         pairs = (open_members.join(centres, ["band", "key"]).where("root <> centre_root")
                  .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct())
