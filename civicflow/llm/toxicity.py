@@ -3,8 +3,8 @@
 Words and word stems that the labels tell apart become TF-IDF features; all
 other text shares one constant feature.  The examples lie in an inverted index
 cut into blocks, with the largest weight of each feature in each block: a
-search reads blocks from the highest possible cosine down and stops when no
-other block can hold a nearer example, so its result is exact.
+search reads the most promising blocks first and leaves out those that cannot
+hold a nearer example, so its result is exact.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from civicflow.llm.arrow_text import NOT_ALPHANUMERIC, HashIndex, WordRule, Word
 RULE = WordRule(NOT_ALPHANUMERIC, lower=True)
 STEMS = (4, 5, 6, 7, 8)  # bytes
 BLOCK = 64
+FIRST_BLOCKS = 4  # read before the bounds are put to use
 
 
 def _term_rows(texts: pa.Array, index: HashIndex | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,8 +48,9 @@ def _term_rows(texts: pa.Array, index: HashIndex | None = None) -> tuple[np.ndar
 def choose_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray, int]:
     """(hashes, examples with each, number of examples): the terms that the labels tell apart.
 
-    A term counts when its chi-square is too large to be chance among as many
-    terms as there are; the strongest ``max_features`` stay."""
+    A term counts when most examples that have it are labelled 1 and its
+    chi-square is too large to be chance among as many terms as there are; the
+    strongest ``max_features`` stay."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
@@ -65,7 +67,7 @@ def choose_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
     terms = examples.mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n > 2")
     share = toxic / total
     chance = F.pow(F.col("toxic") - F.col("n") * share, F.lit(2)) / (F.col("n") * (share * (1 - share)) * (1 - F.col("n") / (total + 1)))
-    best = terms.withColumn("chi", chance).where("chi > 30").orderBy(F.desc("chi"), "term").limit(max_features).select("term", "n").collect()
+    best = terms.withColumn("chi", chance).where("chi > 30 AND 2 * toxic > n").orderBy(F.desc("chi"), "term").limit(max_features).select("term", "n").collect()
     return np.array([r.term for r in best], np.int64).view(np.uint64), np.array([r.n for r in best], np.int64), total
 
 
@@ -110,22 +112,28 @@ class ExampleIndex:
         """(vectors, cosines) of the ``k`` nearest examples and all as near as the last of them."""
         terms, weights = np.array(terms), np.array(weights)
         bound = weights @ self.most[terms]
-        found, cosines, least = np.zeros(0, np.int64), np.zeros(0), -1.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] < least - 1e-9:
-                break
-            score = np.zeros(min(BLOCK, len(self.size) - block * BLOCK))
-            for term, weight in zip(terms, weights):
-                low, high = self.first[term * self.blocks + block:term * self.blocks + block + 2]
-                score[self.doc[low:high] - block * BLOCK] += weight * self.weight[low:high]
-            found, cosines = np.append(found, np.arange(len(score)) + block * BLOCK), np.append(cosines, score)
-            order = np.argsort(-cosines, kind="stable")
-            enough = np.searchsorted(np.cumsum(self.size[found[order]]), k)
-            if enough < len(order):
-                least = cosines[order[enough]]
-                near = cosines >= least - 1e-9
-                found, cosines = found[near], cosines[near]
-        return found, cosines
+        order = np.argsort(-bound, kind="stable")
+        found, cosines = self._read(terms, weights, order[:FIRST_BLOCKS])
+        best = np.argsort(-cosines, kind="stable")
+        enough = np.searchsorted(np.cumsum(self.size[found[best]]), k)
+        least = cosines[best[enough]] if enough < len(best) else -1.0
+        rest = order[FIRST_BLOCKS:]
+        more, more_cosines = self._read(terms, weights, rest[bound[rest] >= least - 1e-9])
+        found, cosines = np.append(found, more), np.append(cosines, more_cosines)
+        best = np.argsort(-cosines, kind="stable")
+        enough = min(int(np.searchsorted(np.cumsum(self.size[found[best]]), k)), len(best) - 1)
+        near = cosines >= cosines[best[enough]] - 1e-9
+        return found[near], cosines[near]
+
+    def _read(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All vectors of some blocks and their cosines with a query."""
+        place = (terms[:, None] * self.blocks + blocks).ravel()
+        low, n = self.first[place], self.first[place + 1] - self.first[place]
+        take = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
+        score = np.bincount(self.doc[take], self.weight[take] * np.repeat(np.repeat(weights, len(blocks)), n), len(self.size))
+        docs = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        docs = docs[docs < len(self.size)]
+        return docs, score[docs]
 
     def score(self, terms: tuple[int, ...], weights: tuple[float, ...], k: int) -> tuple[float, list[int]]:
         """(chance of label 1, doc_ids of up to three of the nearest examples)."""
