@@ -108,11 +108,11 @@ def created_range(landing: DataFrame, start, end) -> DataFrame:
 def page_slice(landing: DataFrame, start, end, offset: int, limit: int) -> DataFrame:
     """One page of a window's records in key order, as a paged source serves it.
 
-    The order is key (NULL last), page file, then every landing column
+    The order is key (NULL last; only digits count as one), page file, then every landing column
     (NULL first); Spark keeps only the top ``offset + limit`` rows per
     partition before the final merge.
     """
-    key = parse_long("unique_key")
+    key = parse_long("unique_key", r"^[0-9]+\z")
     window = created_range(landing, start, end)
     order = [key.asc_nulls_last(), F.col("source_file").asc_nulls_first()] + \
             [F.col(c).asc_nulls_first() for c in P.LANDING_COLUMNS]

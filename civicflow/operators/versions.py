@@ -62,12 +62,13 @@ def latest_version_per_key(landing: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def current_requests(landing: DataFrame, listing: DataFrame) -> DataFrame:
-    """Staging values of the version :func:`latest_version_per_key` keeps."""
-    raw = keyed_raw(landing, listing)
-    stg = layers.staging(raw, keep=("data_atualizacao_resolucao", "source_file", "_arrival"))
-    order = [F.coalesce("raw_data_atualizacao_resolucao", earliest()), F.col("_arrival")]
-    cols = [c for c in P.STAGING_COLUMNS if c != KEY] + ["source_file"]
-    return _pick_latest(stg, order, cols).select(KEY, *cols)
+    """Staging values of the version :func:`latest_version_per_key` keeps.
+
+    The row is picked by its raw values and cleaned afterwards, so Spark
+    cleans only the columns that a caller reads.
+    """
+    latest = latest_version_per_key(landing, listing)
+    return layers.staging(latest, keep=("source_file",)).select(*P.STAGING_COLUMNS, "source_file")
 
 
 MERGE_COLUMNS = P.RAW_COLUMNS + ["source_file", "landed_at"]

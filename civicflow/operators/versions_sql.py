@@ -11,7 +11,6 @@ from civicflow.operators.layers_sql import (
 # Ties between different rows of one key, landing time and page are broken
 # by the rows' values, greatest first, as the Spark operators do.
 _RAW_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in P.RAW_COLUMNS if c != "chave_unica")
-_STAGING_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in P.STAGING_COLUMNS if c != "chave_unica")
 
 _RAW_ARRIVAL = RAW_SELECT.replace(
     "\nFROM request_rows",
@@ -19,16 +18,16 @@ _RAW_ARRIVAL = RAW_SELECT.replace(
     "FROM request_rows r LEFT JOIN page_files pf ON pf.path = r.source_file)")
 
 _STAGING_ARRIVAL = STAGING_SELECT.replace(
-    "\nFROM raw", ", data_atualizacao_resolucao AS raw_upd, source_file, arrived_at\nFROM raw")
+    "\nFROM raw", ", source_file, arrived_at\nFROM latest")
 
 VERSIONS_WITH = f"""WITH raw AS (SELECT * FROM ({_RAW_ARRIVAL}) WHERE chave_unica IS NOT NULL),
-staging AS ({_STAGING_ARRIVAL}),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY chave_unica ORDER BY raw_upd DESC NULLS LAST,
-                               arrived_at DESC NULLS LAST, source_file DESC, {_STAGING_TIES}) AS rn
-  FROM staging
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY chave_unica ORDER BY data_atualizacao_resolucao DESC NULLS LAST,
+                                 arrived_at DESC NULLS LAST, source_file DESC, {_RAW_TIES}) AS rn
+    FROM raw) WHERE rn = 1
 ),
-cur AS (SELECT * FROM ranked WHERE rn = 1),
+cur AS ({_STAGING_ARRIVAL}),
 page_rows AS (SELECT DISTINCT chave_unica, status, arrived_at, source_file FROM raw)"""
 
 LATEST_VERSION_PER_KEY_SQL = f"""WITH raw AS (SELECT * FROM ({_RAW_ARRIVAL}) WHERE chave_unica IS NOT NULL)

@@ -1,13 +1,10 @@
-"""Resumable upsert of landed pages into the current-requests table.
-
-Pages are applied in arrival order, in batches (by landing year by
-default).  After each batch the merged table is published as a new
-version and then the arrival mark of the last applied page is published
-as progress.  A restart reads the mark and applies only later pages; if
-it stopped between the two writes, the batch is applied again, which
-changes nothing because the merge keeps the latest arrival per key.
-Every batch reads the previous version back from storage, so lineage
-never grows across batches.
+"""Upsert of landed pages into the current-requests table.
+
+Each run applies every page that is not in the table of applied pages,
+however late it arrived, and merges all of them at once.  The merged table is
+published first and the applied pages after it.  A run that stops between the
+two applies its pages again, which changes nothing because the merge keeps the
+latest arrival per key.
 """
 
 from __future__ import annotations
@@ -19,31 +16,24 @@ from civicflow.operators import versions
 from civicflow.sources.store import TableStore
 
 CURRENT_TABLE = "current_requests"
-PROGRESS_TABLE = "current_requests_progress"
-
-
-def _mark(store: TableStore):
-    if not store.exists(PROGRESS_TABLE):
-        return None
-    row = store.read(PROGRESS_TABLE).agg(F.max("_arrival").alias("m")).first()
-    return row["m"] if row else None
-
-
-def merge_new_pages(store: TableStore, landing: DataFrame, listing: DataFrame,
-                    batch_grain: str = "year") -> DataFrame:
-    """Apply every page that arrived after the saved mark; return the
-    current table."""
-    rows = versions.arriving_rows(landing, listing)
-    mark = _mark(store)
-    if mark is not None:
-        rows = rows.where(F.col("_arrival") > F.struct(F.lit(mark["t"]).alias("t"), F.lit(mark["p"]).alias("p")))
-    batch = F.date_trunc(batch_grain, F.col("_arrival.t"))
-    batches = [r[0] for r in rows.select(batch.alias("b")).distinct().orderBy("b").collect()]
-    current = store.read(CURRENT_TABLE) if store.exists(CURRENT_TABLE) else None
-    for b in batches:
-        part = rows.where(batch == F.lit(b))
-        current = store.publish(CURRENT_TABLE, versions.merge_rows(current, part))
-        store.publish(PROGRESS_TABLE, part.agg(F.max("_arrival").alias("_arrival")))
-    if current is None:
-        current = store.publish(CURRENT_TABLE, versions.merge_rows(None, rows.limit(0)))
+APPLIED_TABLE = "current_requests_pages"
+
+
+def merge_new_pages(store: TableStore, landing: DataFrame, listing: DataFrame) -> DataFrame:
+    """Apply every page not applied yet; return the current table.
+
+    A page is known by its path and landing time, so one that lands anew, or
+    is listed only later, is applied again with its new time.
+    """
+    rows = versions.arriving_rows(landing, listing).withColumns(
+        {"_page": F.col("_arrival.p"), "_landed": F.col("_arrival.t")})
+    applied = store.read(APPLIED_TABLE) if store.exists(APPLIED_TABLE) else None
+    if applied is not None:
+        rows = rows.join(applied, ["_page", "_landed"], "left_anti")
+    pages = rows.select("_page", "_landed").distinct()
+    if applied is not None and pages.isEmpty():
+        return store.read(CURRENT_TABLE)
+    before = store.read(CURRENT_TABLE) if store.exists(CURRENT_TABLE) else None
+    current = store.publish(CURRENT_TABLE, versions.merge_rows(before, rows))
+    store.publish(APPLIED_TABLE, pages if applied is None else applied.unionByName(pages))
     return current
