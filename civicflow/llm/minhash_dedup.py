@@ -5,7 +5,8 @@ rank there; empty bins copy a bin that a fixed random order names for them.
 Bands of bins put likely duplicates into buckets.  A bucket's documents are
 compared with one centre each, a star, never all with all; buckets that still
 hold unlinked documents get new centres until a round finds no new link.
-Documents with the same shingle set count as one throughout.
+Documents with the same shingle set count as one node throughout, and only
+texts that meet a centre travel again, to have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, binary_rows, ready, stored
+from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, by_bytes, ready, stored
 from civicflow.llm.components import components
 
 RULE = WordRule(WHITE_SPACE, lower=True)
@@ -74,7 +75,7 @@ def _sketch(size: int):
         def sketch(texts: pa.Array) -> list:
             hashes, rows = shingle_sets(texts, size)
             bands = signatures(hashes, rows)[:, _BAND_BINS]
-            keys = np.zeros(bands.shape[:2], np.uint64)
+            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bands), 1))
             for k in range(ROWS):
                 keys = (keys ^ bands[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
                 keys ^= keys >> np.uint64(29)
@@ -86,17 +87,20 @@ def _sketch(size: int):
     return start
 
 
-def _similar(least: int):
-    """Keep the pairs (a, b, set_a, set_b) of which ``least`` percent of the union is shared."""
+def _similar(size: int, least: int):
+    """Keep the pairs (a, b, text_a, text_b) whose sets share ``least`` percent of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= least * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in by_bytes(batch, "text_a"):
+                hashes, rows = shingle_sets(part.column("text_a"), size)
+                new = np.diff(part.column("b").to_numpy(), prepend=-1) != 0  # rows of one centre mostly follow each other
+                centres, cuts = shingle_sets(part.column("text_b").take(pa.array(np.flatnonzero(new))), size)
+                keep = []
+                for row, centre in enumerate(np.cumsum(new) - 1):
+                    both = np.sort(np.concatenate([hashes[rows[row]:rows[row + 1]], centres[cuts[centre]:cuts[centre + 1]]]))
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    keep.append(100 * shared >= least * (len(both) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -110,50 +114,42 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
     doc_id is never linked, has no component and is kept; rows that repeat a
     doc_id count as one document.
     """
-    spark = ready(documents).sparkSession
-    docs = documents.select("doc_id", "text")
+    ready(documents)
+    docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = stored(add_columns(docs, "n_shingles long, set_id binary, bands array<long>", _sketch(size)).drop("text"))
-    sets = rows.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("set_id", "first.*")
-    members = sets.select("set_id", "doc_id", F.posexplode("bands").alias("band", "key"))
-    crowded = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(crowded, ["band", "key"]))
-    needed = members.select("doc_id").distinct()
-    texts = docs.join(needed, "doc_id", "left_semi")
+    sets = stored(rows.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id")
+                  .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands")).alias("first"))
+                  .select("set_id", "first.*", F.monotonically_increasing_id().alias("node")))
 
-    def start():
-        def whole(column: pa.Array) -> list:
-            hashes, cuts = shingle_sets(column, size)
-            return [pa.array([_digest(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()), binary_rows(hashes, cuts)]
-        return whole
-
-    whole = stored(add_columns(texts, "set_id binary, shingles binary", start).drop("text").join(
-        members.select("set_id", "doc_id").distinct(), ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"]).drop("doc_id"))
-    links, roots, turn = None, None, 0
+    members = sets.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
+    crowded = members.groupBy("key").agg(F.min(F.struct("node", "n")).alias("centre"), F.max("node").alias("last")).where("centre.node < last").drop("last")
+    members = stored(members.join(crowded, "key"))
+    needed = sets.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node")
+    texts = stored(docs.join(needed, ["doc_id", "text_key"]).groupBy("node").agg(F.first("text").alias("text")))
+
+    pairs, roots, turn = members.where("node <> centre.node"), None, 0
     while True:
-        open_members = members.select("set_id", "band", "key")
-        if roots is None:
-            open_members = open_members.withColumns({"root": F.col("set_id"), "size": F.lit(1).cast("long")})
-        else:  # the centre comes from the largest group, so only documents outside it are compared
-            sized = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "root")
-            open_members = (open_members.join(sized.withColumnRenamed("node", "set_id"), "set_id", "left")
-                            .withColumns({"root": F.coalesce("root", "set_id"), "size": F.coalesce("size", F.lit(1))}))
-        rank = F.struct((-F.col("size")).alias("size"), F.xxhash64("root"), F.xxhash64("set_id", *([F.col("band")] if turn else []), F.lit(turn)), "root", F.col("set_id").alias("centre"))
-        centres = open_members.groupBy("band", "key").agg(F.min(rank).alias("c")).select("band", "key", F.col("c.root").alias("centre_root"), "c.centre")
-        pairs = (open_members.join(centres, ["band", "key"]).where("root <> centre_root")
-                 .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct())
-        pairs = (pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-                 .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-        found = stored(pairs.mapInArrow(_similar(least), "a binary, b binary"))
+        alike = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * least  # else the sets cannot share enough
+        pairs = pairs.where(alike).select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct()
+        pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        found = stored(pairs.mapInArrow(_similar(size, least), "a long, b long"))
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        roots, turn = components(links), turn + 1
+        roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
+        turn += 1
+        # the next centre comes from a bucket's largest group, so only documents outside that group are compared
+        sized = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "root")
+        grouped = members.select("node", "n", "key").join(sized, "node", "left").withColumns({"root": F.coalesce("root", "node"), "size": F.coalesce("size", F.lit(1))})
+        rank = F.struct((-F.col("size")).alias("size"), "root", F.xxhash64("node", "key", F.lit(turn)), "node", "n")
+        centres = grouped.groupBy("key").agg(F.min(rank).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        pairs = grouped.join(centres, "key").where("root <> centre.root")
+
+    named = sets.select("set_id", "doc_id", "node")
     if roots is None:
-        named = sets.select("set_id", F.col("doc_id").alias("component_id"))
+        named = named.select("set_id", F.col("doc_id").alias("component_id"))
     else:
-        named = sets.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        least_ids = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        named = named.join(least_ids, "root").select("set_id", "component_id")
+        named = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
     linked = rows.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return linked.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
