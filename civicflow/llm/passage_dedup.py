@@ -3,7 +3,8 @@
 A first pass counts every word window in a count-min sketch: partitions send
 the cells they touched and the merged sketch tells which windows may occur
 twice.  It never counts too low, so a second pass needs to group only those
-windows, exactly, and loses none.  The sketch has a fixed size; the more text
+windows, exactly, and loses none.  Later copies of a whole text go as a whole:
+the first copy starts all their windows earlier, so they send none.  The sketch has a fixed size; the more text
 it covers, the more single windows pass it and are sorted out by the second
 pass.
 """
@@ -131,50 +132,52 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits:
     2**width_bits bits, held by every task.
     """
     spark = ready(documents).sparkSession
-    place = {"doc_rank": F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))), "text_key": F.xxhash64("text")}
-    texts = documents.select("text")
-    sketch = spark.sparkContext.broadcast(count_windows(texts, window, width_bits))
+    sketch = spark.sparkContext.broadcast(count_windows(documents.select("text"), window, width_bits))
+    kept = [f for f in documents.schema if f.name.lower() not in ("n_words", "n_removed")]
+    key = ["_text_key", "_text_check"]
+    placed = documents.select(*(f.name for f in kept), F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("_rank"),
+                              F.xxhash64("text").alias("_text_key"), F.hash("text").alias("_text_check"))
+    copied = placed.groupBy(key).agg(F.min("_rank").alias("_first"), F.max("_rank").alias("_last")).where("_first < _last").drop("_last")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, "text"):
+            for part in by_bytes(batch.filter(pc.less_equal(batch.column("_rank"), pc.coalesce(batch.column("_first"), batch.column("_rank")))), "text"):
                 words = Words(part.column("text"), RULE)
                 hashes, row, begin = words.windows(window)
                 at = sketch.value.maybe_repeated(hashes)
                 row, begin = row[at], begin[at]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_rank").take(pa.array(row)), part.column("text_key").take(pa.array(row)),
+                    *(part.column(c).take(pa.array(row)) for c in ("_rank", *key)),
                     pa.array((begin - words.rows[row]).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
                     pa.array((words.window_check(begin, window) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                    names=["doc_rank", "text_key", "first_word", "hash", "check"])
+                    names=["_rank", *key, "first_word", "hash", "check"])
 
-    found = documents.select("text", *(c.alias(n) for n, c in place.items())).mapInArrow(
-        candidates, "doc_rank long, text_key long, first_word int, hash long, check int")
-    firsts = found.groupBy("hash", "check").agg(F.min("doc_rank").alias("holder"), F.max("doc_rank").alias("last")).where("holder < last").drop("last")
-    cuts = (found.join(firsts, ["hash", "check"]).where("doc_rank > holder")
-            .groupBy("doc_rank", "text_key").agg(F.collect_set("first_word").alias("cut_at")))
-    kept = [f for f in documents.schema if f.name.lower() not in ("n_words", "n_removed")]
-    cut = (documents.select(*(F.col(f.name) for f in kept), *(c.alias(f"_{n}") for n, c in place.items()))
-           .join(cuts.withColumnsRenamed({n: f"_{n}" for n in [*place, "cut_at"]}), [f"_{n}" for n in place], "left")
-           .select(*(f.name for f in kept), "_cut_at"))
+    # both joins deal the texts out by the same key, so Spark shuffles them once
+    found = placed.join(copied, key, "left").mapInArrow(candidates, "_rank long, _text_key long, _text_check int, first_word int, hash long, check int")
+    firsts = found.groupBy("hash", "check").agg(F.min("_rank").alias("holder"), F.max("_rank").alias("last")).where("holder < last").drop("last")
+    cuts = found.join(firsts, ["hash", "check"]).where("_rank > holder").groupBy(key).agg(F.collect_set("first_word").alias("_cut_at"))
+    cut = placed.join(copied.join(cuts, key, "full"), key, "left")
     schema = StructType([*kept, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
-                new = dict(zip(("text", "n_words", "n_removed"), _cut(part.column("text"), part.column("_cut_at"), window)))
+                new = dict(zip(("text", "n_words", "n_removed"), _cut(part.column("text"), part.column("_cut_at"), pc.greater(part.column("_rank"), part.column("_first")), window)))
                 yield pa.RecordBatch.from_arrays([new[f.name] if f.name in new else part.column(f.name) for f in schema], names=schema.names)
 
     return cut.mapInArrow(shorten, schema)
 
 
-def _cut(texts: pa.Array, cut_at: pa.Array, window: int) -> list[pa.Array]:
-    """(texts without the words of windows that start at ``cut_at``, words before, words removed)."""
+def _cut(texts: pa.Array, cut_at: pa.Array, copy: pa.Array, window: int) -> list[pa.Array]:
+    """(texts without the words of windows that start at ``cut_at``, words before, words removed).
+
+    A later ``copy`` of a whole text loses all words, unless it is too short for a window."""
     words = Words(texts, RULE)
     row = pc.list_parent_indices(cut_at).to_numpy()
     begin = words.rows[row] + cut_at.flatten().to_numpy()
     edges = np.bincount(begin, minlength=len(words.hashes) + 1) - np.bincount(begin + window, minlength=len(words.hashes) + 1)
-    gone = np.cumsum(edges[:-1]) > 0
+    whole = copy.fill_null(False).to_numpy(zero_copy_only=False) & (words.counts >= window)
+    gone = (np.cumsum(edges[:-1]) > 0) | np.repeat(whole, words.counts)
     removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.rows])
     if gone.any():
         # a removed word goes with all that follows it up to the next word or the text's end
