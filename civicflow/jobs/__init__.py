@@ -46,6 +46,11 @@ def raw(spark: SparkSession, base_dir: str) -> DataFrame:
 STAGING_TABLE = "staging"
 
 
+def landed_source(spark: SparkSession, base_dir: str) -> str:
+    """What staging is built from: the landed files and this package's code."""
+    return store(spark, base_dir).fingerprint([tables.table_path(base_dir, tables.REQUEST_ROWS)]) + "/" + session.code_digest()
+
+
 def staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """The published staging table, built once per input.
 
@@ -55,7 +60,7 @@ def staging(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs thus read the written table and prune it to the columns they use.
     """
     st = store(start(spark), base_dir)
-    source = st.fingerprint([tables.table_path(base_dir, tables.REQUEST_ROWS)]) + "/" + session.code_digest()
+    source = landed_source(spark, base_dir)
     current = st.read_current(STAGING_TABLE, source)
     if current is not None:
         return current

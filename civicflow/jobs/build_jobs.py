@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.jobs import landing, staging, store
+from civicflow import preset as P
+from civicflow.jobs import landed_source, landing, staging, store
 from civicflow.plans import build
 
 
-def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild raw, staging and the trusted release from all landed records
-    and check the result; returns the row count of every published table."""
+def refresh_all_layers(spark: SparkSession, base_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """Rebuild raw, staging and the trusted release from all landed records,
+    checked before it shows; returns the row count of every published table.
+    A close time after ``as_of``, the reporting clock, counts as not reached."""
     st = store(spark, base_dir)
-    out = build.refresh_all_layers(st, landing(spark, base_dir))
+    out = build.refresh_all_layers(st, landing(spark, base_dir), as_of, landed_source(spark, base_dir))
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
              for name, df in out.items()]
     result = parts[0]
@@ -22,9 +24,9 @@ def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
-def publish_trusted(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_trusted(spark: SparkSession, base_dir: str, as_of=P.AS_OF) -> DataFrame:
     """Release the eight trusted tables together from staging; returns the
     released general table."""
     st = store(spark, base_dir)
-    build.publish_trusted(st, staging(spark, base_dir))
+    build.publish_trusted(st, staging(spark, base_dir), as_of)
     return st.read_group(build.TRUSTED, "trusted_geral")

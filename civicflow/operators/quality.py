@@ -65,10 +65,13 @@ def key_conflicts(landing: DataFrame, columns: list[str] = P.LANDING_COLUMNS) ->
 
     A column differs within a key when its least and greatest values differ
     or when it is NULL in some rows and not in others.  Both are partial
-    aggregates, so no key's rows are gathered in one place.
+    aggregates, so no key's rows are gathered in one place.  Keys landed only
+    once cannot conflict and are left out before any column is compared.
     """
     keyed = landing.select(parse_long("unique_key").alias("chave_unica"), "source_file", *columns) \
         .where(F.col("chave_unica").isNotNull())
+    repeated = keyed.groupBy("chave_unica").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    keyed = keyed.join(repeated, "chave_unica", "left_semi")
     contents = keyed.groupBy("chave_unica", *columns).agg(F.count(F.lit(1)).alias("_n"))
     pages = keyed.groupBy("chave_unica").agg(F.count_distinct("source_file").alias("pages"))
     aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")]

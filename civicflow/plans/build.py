@@ -47,11 +47,24 @@ def publish_trusted(store: TableStore, stg: DataFrame, as_of=P.AS_OF) -> str:
     return store.publish_group(TRUSTED, trusted_tables(stg, as_of))
 
 
-def refresh_all_layers(store: TableStore, landing: DataFrame, as_of=P.AS_OF) -> dict[str, DataFrame]:
-    """Rebuild raw, staging and the trusted release from the landed records."""
+def refresh_all_layers(store: TableStore, landing: DataFrame, as_of=P.AS_OF, source: str | None = None) -> dict[str, DataFrame]:
+    """Rebuild raw, staging and the trusted release from the landed records.
+
+    The trusted tables are checked after they are written and before readers
+    see them; a failing check raises and leaves the last release in place.
+    ``source`` names the landed input, so later jobs can reuse staging.
+    """
     raw = store.publish(RAW_TABLE, layers.raw_typed(landing))
-    stg = store.publish(STAGING_TABLE, layers.staging(raw))
-    publish_trusted(store, stg, as_of)
+    stg = store.publish(STAGING_TABLE, layers.staging(raw), source=source)
+
+    def check(written: dict[str, DataFrame]) -> None:
+        general = written["trusted_geral"]
+        layer_invariants(store.spark, landing, raw, stg, written["trusted_tempo_medio_resolucao"], general,
+                         written["trusted__reclamacoes_por_bairro"], written["trusted__status_reclamacoes"],
+                         written["trusted_reclamacoes_por_agencia"], written["trusted__top_tipos_reclamacao"],
+                         marts.missing_type_audit(general), written["trusted_agencia_volume_x_tempo"])
+
+    store.publish_group(TRUSTED, trusted_tables(stg, as_of), check)
     out = {RAW_TABLE: raw, STAGING_TABLE: stg}
     out.update({name: store.read_group(TRUSTED, name) for name in TRUSTED_TABLES})
     return out

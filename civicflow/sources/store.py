@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,17 +154,21 @@ class TableStore:
 
 
     # -- groups of tables released together
-    def publish_group(self, group: str, tables: dict[str, DataFrame]) -> str:
+    def publish_group(self, group: str, tables: dict[str, DataFrame],
+                      check: Callable[[dict[str, DataFrame]], object] | None = None) -> str:
         """Write every table of ``tables`` into one new release of ``group``.
 
         The release becomes visible only when its ``_RELEASED`` marker is
         written, after the last table has committed, so readers see either
-        all the tables of a release or none of them.
+        all the tables of a release or none of them.  ``check`` gets the
+        written tables before that; when it raises, the release stays hidden.
         """
         version = _new_version()
         base = f"{self.table_path(group)}/{VERSION_KEY}={version}"
         for name, df in tables.items():
             df.write.parquet(f"{base}/{name}")
+        if check:
+            check({name: self.spark.read.parquet(f"{base}/{name}") for name in tables})
         fs, marker = self._fs(f"{base}/{RELEASED}")
         fs.create(marker, False).close()
         return version

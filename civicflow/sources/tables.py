@@ -19,20 +19,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster runs tasks.
-
-    A Parquet row group is read by one task, so a file written as a single
-    row group would run every following projection in one task.  Large
-    inputs split into many partitions and pass through unchanged.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
-
-
 def request_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed records; the largest table, spread over the cluster."""
-    return spread(read_table(spark, base_dir, REQUEST_ROWS))
+    """The landed records; the largest table."""
+    return read_table(spark, base_dir, REQUEST_ROWS)
 
 
 def page_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@ repeatable and its layers agree."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from civicflow import jobs
 from civicflow import preset as P
+from civicflow.jobs import build_jobs
 from civicflow.operators import layers
 from civicflow.plans import build
 from civicflow.sources import landing
@@ -83,3 +86,32 @@ def test_full_build_is_repeatable_and_consistent(spark, scratch_dir):
         general.where(F.col("tipo_reclamacao").isNull()).groupBy("tipo_reclamacao").agg(F.count(F.lit(1)).alias("quantidade")),
         second["trusted_agencia_volume_x_tempo"])
     assert all(r["passed"] for r in checks.collect())
+
+
+def test_unlisted_pages_come_first_in_streams(spark, scratch_dir):
+    lnd = scratch_dir + "/landing"
+    for name, status in (("a", "Open"), ("b", "Closed")):
+        write_page(lnd, f"landing/service_requests/2024/01/{name}.csv", [("1", "2024-01-01T10:00:00.000", "HPD", status)])
+    listing = spark.sql("SELECT 'landing/service_requests/2024/01/a.csv' AS path, TIMESTAMP '2024-01-10 00:00:00' AS modified_at")
+    backlog = incremental.stream_open_backlog(spark, lnd, listing, scratch_dir + "/backlog")
+    assert [tuple(r) for r in backlog.collect()] == [("HPD", 1)]
+
+
+def test_a_failing_check_keeps_the_last_release(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.publish_group("g", {"t": spark.range(3)})
+
+    def check(written):
+        assert written["t"].count() == 3, "rows are missing"
+
+    with pytest.raises(AssertionError, match="rows are missing"):
+        store.publish_group("g", {"t": spark.range(2)}, check)
+    assert store.read_group("g", "t").count() == 3
+
+
+def test_jobs_reuse_the_staging_table_of_a_refresh(spark):
+    base = data_dir("sf0.001")
+    build_jobs.refresh_all_layers(spark, base)
+    before = jobs.store(spark, base).versions("staging")
+    jobs.staging(spark, base)
+    assert jobs.store(spark, base).versions("staging") == before
