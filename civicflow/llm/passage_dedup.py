@@ -3,10 +3,10 @@
 A first pass counts every word window in a count-min sketch: partitions send
 the cells they touched and the merged sketch tells which windows may occur
 twice.  It never counts too low, so a second pass needs to group only those
-windows, exactly, and loses none.  Later copies of a whole text go as a whole:
-the first copy starts all their windows earlier, so they send none.  The sketch has a fixed size; the more text
-it covers, the more single windows pass it and are sorted out by the second
-pass.
+windows, exactly, and loses none.  Later copies of a whole text are cut as a
+whole: the first copy starts all their windows earlier, so they send none.
+The sketch has a fixed size; the more text it covers, the more single windows
+pass it and are sorted out by the second pass.
 """
 
 from __future__ import annotations
