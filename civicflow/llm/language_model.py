@@ -106,11 +106,13 @@ class Model:
 
     @classmethod
     def seeded(cls, texts: list[np.ndarray], symbols: int, states: int) -> "Model":
-        """A first guess: each state leans to the words of one text."""
+        """A first guess: each state leans to the words of one text, or to words drawn at random if texts are few."""
         overall = np.bincount(np.concatenate(texts), minlength=symbols) + 0.1
         emit = np.repeat(overall[:, None] / overall.sum(), states, 1)
-        for k, text in enumerate(sorted(texts, key=len, reverse=True)[::max(1, len(texts) // (2 * states))][:states]):
+        chosen = sorted(texts, key=len, reverse=True)[::max(1, len(texts) // (2 * states))][:states]
+        for k, text in enumerate(chosen):
             emit[:, k] += np.bincount(text, minlength=symbols) / len(text)
+        emit[:, len(chosen):] *= np.random.default_rng(7).uniform(0.5, 1.5, (symbols, states - len(chosen)))
         return cls.of_counts(np.ones(states), np.eye(states) * 4 * states + 1, emit * 1e4)
 
     def expect(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,7 +173,7 @@ def _arrays(column: pa.Array) -> list[np.ndarray]:
 
 
 def _warm_start(encoded: DataFrame, symbols: int, states: int, texts: int = 2_000, rounds: int = 12) -> Model:
-    """A model of a few texts, where the passes over all texts begin."""
+    """A model of a few texts, where the passes over all texts begin.  Of a long text it reads one stretch."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = [t for batch in batches for t in _arrays(batch.column(0))]
         if sample:
@@ -180,7 +182,9 @@ def _warm_start(encoded: DataFrame, symbols: int, states: int, texts: int = 2_00
                 model = Model.of_counts(*model.expect(sample))
             yield pa.RecordBatch.from_pydict({"part": pa.array(range(4), pa.int32()), "data": [x.tobytes() for x in (model.start, model.inner, model.move, model.emit)]})
 
-    few = encoded.where(F.length("symbols") <= 4 * 4 * STRETCH).orderBy(F.xxhash64("row")).limit(texts).select("symbols")
+    size = 4 * 4 * STRETCH  # bytes
+    begin = F.pmod(F.xxhash64("row", F.lit(1)), F.ceil(F.length("symbols") / size)) * size + 1
+    few = encoded.select("row", F.substring("symbols", begin.cast("int"), F.lit(size)).alias("symbols")).orderBy(F.xxhash64("row")).limit(texts).select("symbols")
     parts = {r.part: np.frombuffer(bytes(r.data), np.float32) for r in few.coalesce(1).mapInArrow(fit, "part int, data binary").collect()}
     if not parts:
         return Model.of_counts(np.ones(states), np.ones((states, states)), np.ones((symbols, states)))

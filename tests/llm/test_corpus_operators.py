@@ -237,6 +237,14 @@ def test_language_model_counts_every_word(docs, rows, none):
     assert language_model.score_texts(none, train).count() == 0
 
 
+@pytest.mark.parametrize("texts", [1, 3])
+def test_first_guess_from_long_texts_has_different_states(spark, texts):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.integers(0, 20, 3000).astype(np.int32).tobytes()) for i in range(texts)]
+    model = language_model._warm_start(spark.createDataFrame(rows, "row long, symbols binary"), 20, 5, rounds=2)
+    assert len(np.unique(model.emit, axis=1).T) == 5
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(2)
     model = language_model.Model.of_counts(rng.random(2), rng.random((2, 2)), rng.random((4, 2)))
@@ -291,5 +299,3 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[1] == "Title\nOne & two\nthree four" and got[2] == got[3] == "" and got[None] == "unclosed text"
     assert all(got[10 + i] == f"Story {i} begins {'so ' * 20}{i}" for i in range(8))
-
-
