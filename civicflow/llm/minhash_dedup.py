@@ -3,8 +3,10 @@
 One permutation hashing: a single hash of each shingle names its bin and its
 rank there; empty bins copy a bin that a fixed random order names for them.
 Bands of bins put likely duplicates into buckets.  A bucket's documents are
-compared with one centre each, a star, never all with all; buckets that still
-hold unlinked documents get new centres until a round finds no new link.
+compared with one centre each, a star, and then with a second one.  That joins
+large groups cheaply but leaves pairs that never met a centre.  So the documents
+of buckets that still hold several groups are matched by their rarest shingles:
+sets that are alike enough must share one, so no pair of these is missed.
 Documents with the same shingle set count as one node throughout, and only
 texts that meet a centre travel again, to have their whole sets compared.
 """
@@ -19,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, by_bytes, ready, stored
+from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, by_bytes, merge_blocks, ready, stored
 from civicflow.llm.components import components
 
 RULE = WordRule(WHITE_SPACE, lower=True)
 BINS, ROWS, BANDS = 128, 5, 25
+#: Shingles are counted by this many bits of their hash, in so many blocks.
+COUNT_BITS, _BLOCKS = 20, 16
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _rng = np.random.default_rng(7)
 #: For each attempt and bin, the bin that an empty one copies.
@@ -104,6 +108,68 @@ def _similar(size: int, least: int):
     return run
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """In how many of ``texts`` the shingles of each slot occur."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for part in by_bytes(batch, "text"):
+                total += np.bincount(_slots(shingle_sets(part.column("text"), size)[0]), minlength=len(total))
+        if total.any():
+            yield pa.RecordBatch.from_pydict({"block": pa.array(range(_BLOCKS), pa.int32()), "data": [p.tobytes() for p in np.split(total, _BLOCKS)]})
+
+    merge = lambda held, data: np.frombuffer(data, np.int64) + (0 if held is None else held)
+    rows = merge_blocks(texts.select("text").mapInArrow(count, "block int, data binary"), merge, lambda a: a.tobytes()).collect()
+    return np.concatenate([np.frombuffer(bytes(r.data), np.int64) for r in sorted(rows)]) if rows else np.zeros(1 << COUNT_BITS, np.int64)
+
+
+def _rare_shingles(texts: DataFrame, size: int, least: int) -> DataFrame:
+    """(node, n, shingle, rest): the rarest shingles of each text's set of n.
+
+    All sets are put in one order, rare shingles first; ``rest`` counts the
+    shingles from this one to the end.  The first shingle that two sets share
+    has all they share in the rest of both, so it lies early in sets that are
+    alike.  Shingles that occur once are left out."""
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, size))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch, "text"):
+                hashes, rows = shingle_sets(part.column("text"), size)
+                n = np.diff(rows)
+                row, times = np.repeat(np.arange(len(n)), n), counts.value[_slots(hashes)]
+                order = np.lexsort((hashes, times, row))
+                rest = rows[1:][row] - np.arange(len(row))
+                kept = (100 * rest >= least * n[row]) & (times[order] > 1)
+                row = row[kept]
+                yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(row)), pa.array(n[row]), pa.array(hashes[order][kept].view(np.int64)), pa.array(rest[kept])],
+                                                 names=["node", "n", "shingle", "rest"])
+
+    return texts.select("node", "text").mapInArrow(pick, "node long, n long, shingle long, rest long")
+
+
+def _sharing_pairs(rare: DataFrame, roots: DataFrame, least: int, heads: bool) -> DataFrame:
+    """Pairs (a, b) of different groups that can be alike by a rare shingle they share.
+
+    With ``heads``, b is only one document of its group for each shingle."""
+    grouped = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    grouped = stored(grouped.join(mixed, "shingle"))
+    groups = grouped.groupBy("shingle", "root").agg(F.max(F.struct("rest", "n", "node")).alias("b"))
+    if heads:
+        pairs = grouped.withColumnRenamed("root", "other").join(groups, "shingle").where("other <> root")
+    else:  # groups are paired before their members, so that members of one group never meet
+        met = groups.select("shingle", F.col("root").alias("other")).join(groups.select("shingle", "root"), "shingle").where("other < root")
+        second = grouped.select("shingle", "root", F.struct("rest", "n", "node").alias("b"))
+        pairs = met.join(grouped.withColumnRenamed("root", "other"), ["shingle", "other"]).join(second, ["shingle", "root"])
+    enough = F.least("rest", "b.rest") * (100 + least) >= (F.col("n") + F.col("b.n")) * least
+    return pairs.where(enough).select(F.col("node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -114,7 +180,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
     doc_id is never linked, has no component and is kept; rows that repeat a
     doc_id count as one document.
     """
-    ready(documents)
+    spark = ready(documents).sparkSession
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = stored(add_columns(docs, "n_shingles long, set_id binary, bands array<long>", _sketch(size)).drop("text"))
     sets = stored(rows.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id")
@@ -127,16 +193,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
     needed = sets.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node")
     texts = stored(docs.join(needed, ["doc_id", "text_key"]).groupBy("node").agg(F.first("text").alias("text")))
 
-    pairs, roots, turn = members.where("node <> centre.node"), None, 0
-    while True:
-        alike = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * least  # else the sets cannot share enough
-        pairs = pairs.where(alike).select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct()
+    def linked_pairs(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        found = stored(pairs.mapInArrow(_similar(size, least), "a long, b long"))
-        if found.isEmpty():
-            break
-        roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
-        turn += 1
+        return stored(pairs.mapInArrow(_similar(size, least), "a long, b long"))
+
+    pairs, roots = members.where("node <> centre.node"), spark.createDataFrame([], "node long, root long")
+    for turn in (1, 2):
+        alike = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * least  # else the sets cannot share enough
+        found = linked_pairs(pairs.where(alike).select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
+        roots = components(found.unionByName(roots.toDF("a", "b")))
         # the next centre comes from a bucket's largest group, so only documents outside that group are compared
         sized = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "root")
         grouped = members.select("node", "n", "key").join(sized, "node", "left").withColumns({"root": F.coalesce("root", "node"), "size": F.coalesce("size", F.lit(1))})
@@ -144,12 +209,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
         centres = grouped.groupBy("key").agg(F.min(rank).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         pairs = grouped.join(centres, "key").where("root <> centre.root")
 
-    named = sets.select("set_id", "doc_id", "node")
-    if roots is None:
-        named = named.select("set_id", F.col("doc_id").alias("component_id"))
-    else:
-        named = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
+    open_nodes = grouped.join(centres.select("key"), "key").select("node").distinct()
+    rare = stored(_rare_shingles(stored(texts.join(open_nodes, "node", "left_semi")), size, least))
+    for heads in (True, False):  # large groups that belong together are joined by few pairs before all others are compared
+        found = linked_pairs(_sharing_pairs(rare, roots, least, heads))
+        if not found.isEmpty():
+            roots = components(found.unionByName(roots.toDF("a", "b")))
+
+    named = sets.select("set_id", "doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
     linked = rows.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return linked.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -162,6 +162,19 @@ def test_near_duplicates_match_brute_force(docs, rows, none):
     assert minhash_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_among_many_pages_of_one_template(spark):
+    """All texts are just under four fifths alike, so they share buckets; only the two of each pair are linked."""
+    rng = random.Random(8)
+    template, rows = [f"t{i}" for i in range(440)], []
+    for pair in range(40):
+        own = [f"p{pair}x{i}" for i in range(14)]
+        for i in (2 * pair, 2 * pair + 1):
+            rows.append((i, " ".join(template + own + [f"d{i}x{k}" for k in range(46)])))
+    rng.shuffle(rows)
+    got = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
+
+
 def test_repeated_passages_match_brute_force(docs, rows, none):
     rank = lambda i: -math.inf if i is None else i
     holder = {}
