@@ -39,6 +39,7 @@ _RAW_NAME = re.compile(rf"<({RAW})\b", re.I)
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in RAW.split("|")}
 _LABELS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
 class Block:
@@ -121,7 +122,8 @@ def page_blocks(page: str) -> list[Block]:
         if own != furniture and parts:
             end_block()
         stack.append((name, f"{path}/{name}" if block else path, own, article or name in ("article", "main")))
-    parts.append(page[at:] if "<" not in page[at:] else page[at:].split("<", 1)[0])
+    cut_off = _MARKUP.search(page, at)  # a tag that never ends; any other "<" is text
+    parts.append(page[at:cut_off.start() if cut_off else len(page)])
     end_block()
     return blocks
 

@@ -312,3 +312,8 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[1] == "Title\nOne & two\nthree four" and got[2] == got[3] == "" and got[None] == "unclosed text"
     assert all(got[10 + i] == f"Story {i} begins {'so ' * 20}{i}" for i in range(8))
+
+
+def test_text_after_the_last_tag_is_kept():
+    assert [b.text for b in page_text.page_blocks("<p>if a < b then c <3 d")] == ["if a < b then c <3 d"]
+    assert [b.text for b in page_text.page_blocks("<p>one < two <a href='x")] == ["one < two"]
