@@ -1,12 +1,11 @@
 """Main text of web pages by wrapper induction.
 
 Pages of a host share a template.  The block trees of some pages of each host
-are aligned by simple tree matching: places whose text stays the same belong
-to the template, places whose text varies are slots.  A host's wrapper names
-its constant places and, where pages carry no article element, the part of the
-tree in which most varying text lies.  Every page is then read through its
-host's wrapper; menus, footers, forms and the like are left out by what they
-are marked as.
+are aligned by simple tree matching, each layout for itself: places whose text
+stays the same belong to the template, places whose text varies are slots.  A
+host's wrapper names its constant places.  Where pages carry no article element,
+all slots are kept; menus, footers, forms and the like are left out by what
+they are marked as.
 """
 
 from __future__ import annotations
@@ -163,39 +162,43 @@ def _paths(node: tuple, path: str = "") -> Iterator[tuple[tuple, str]]:
         yield from _paths(child, f"{path}/{child[0]}")
 
 
-def induce_wrapper(pages: list[str]) -> tuple[list[str], str]:
-    """(constant texts, main part) of a host's pages.
-
-    Each page is aligned with the one before it.  A text is constant when it
-    stands at its place in all different pages, of which there must be three; the main part
-    is the deepest place that holds most of the varying text."""
-    trees = [block_tree(page_blocks(p)) for p in dict.fromkeys(pages)]
-    constant: Counter = Counter()
-    varying: Counter = Counter()
-    for a, b in zip(trees, trees[1:]):
-        places = {id(node): path for node, path in _paths(b)}
-        for x, y in match_trees(a, b)[1]:
-            same = set(x[2]) & set(y[2]) if len(set(x[2])) == len(set(y[2])) == 1 else set()
-            constant.update(f"{places[id(y)]}\n{t}" for t in same)
-            parts = places[id(y)].split("/")
-            size = sum(len(t) for t in y[2] if t not in same)
-            for depth in range(1, len(parts) + 1):
-                varying["/".join(parts[:depth])] += size
-    total, main = varying[""], ""
-    for path, size in sorted(varying.items(), key=lambda v: v[0].count("/")):
-        if path.startswith(main) and size > 0.6 * total and path.rsplit("/", 1)[-1] not in ("p", "li", "td", "h1", "h2", "h3", "pre", "blockquote"):
-            main = path
-    return [t for t, n in constant.items() if len(trees) > 2 and n == len(trees) - 1], main
-
-
-def main_text(page: str, constant: frozenset[str], main: str) -> str:
+def _layouts(trees: list[tuple]) -> list[list[tuple]]:
+    """The trees in groups; those of a group have three quarters of their places in common with its first."""
+    groups: list[list[tuple]] = []
+    size = lambda tree: sum(1 for _ in _paths(tree))
+    for tree in trees:
+        for group in groups:
+            if 8 * match_trees(group[0], tree)[0] >= 3 * (size(group[0]) + size(tree)):
+                group.append(tree)
+                break
+        else:
+            groups.append([tree])
+    return groups
+
+
+def induce_wrapper(pages: list[str]) -> list[str]:
+    """The constant texts of a host's pages, each with its place.
+
+    Each page is aligned with the one before it in its layout.  A text is constant
+    when it stands at its place in all different pages of a layout, of which there must be three."""
+    found = []
+    for trees in _layouts([block_tree(page_blocks(p)) for p in dict.fromkeys(pages)]):
+        constant: Counter = Counter()
+        for a, b in zip(trees, trees[1:]):
+            places = {id(node): path for node, path in _paths(b)}
+            for x, y in match_trees(a, b)[1]:
+                same = set(x[2]) & set(y[2]) if len(set(x[2])) == len(set(y[2])) == 1 else set()
+                constant.update(f"{places[id(y)]}\n{t}" for t in same)
+        found += [t for t, n in constant.items() if len(trees) > 2 and n == len(trees) - 1]
+    return found
+
+
+def main_text(page: str, constant: frozenset[str]) -> str:
     """The page's main blocks, one a line."""
     blocks = [b for b in page_blocks(page) if not b.furniture]
     if any(b.article for b in blocks):
         return "\n".join(b.text for b in blocks if b.article)
-    varying = [b for b in blocks if f"{b.path}\n{b.text}" not in constant]
-    inside = [b for b in varying if b.path == main or b.path.startswith(f"{main}/")]
-    return "\n".join(b.text for b in inside or varying)
+    return "\n".join(b.text for b in blocks if f"{b.path}\n{b.text}" not in constant)
 
 
 def extract_main_text(pages: DataFrame, learn_from: int = 12) -> DataFrame:
@@ -214,16 +217,16 @@ def extract_main_text(pages: DataFrame, learn_from: int = 12) -> DataFrame:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            constant, main = zip(*(induce_wrapper(p.as_py()) for p in batch.column("pages")))
-            yield pa.RecordBatch.from_arrays([batch.column("_host"), pa.array(constant, pa.list_(pa.string())), pa.array(main, pa.string())], names=["_host", "_constant", "_main"])
+            constant = [induce_wrapper(p.as_py()) for p in batch.column("pages")]
+            yield pa.RecordBatch.from_arrays([batch.column("_host"), pa.array(constant, pa.list_(pa.string()))], names=["_host", "_constant"])
 
-    wrappers = few.mapInArrow(learn, "_host string, _constant array<string>, _main string").checkpoint()
+    wrappers = few.mapInArrow(learn, "_host string, _constant array<string>").checkpoint()
     kept = [f for f in pages.schema if f.name.lower() != "text"]
     schema = StructType([*kept, StructField("text", StringType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", frozenset(constant or ()), main or "") for page, constant, main in zip(*(batch.column(c).to_pylist() for c in ("html", "_constant", "_main")))]
+            texts = [main_text(page or "", frozenset(constant or ())) for page, constant in zip(*(batch.column(c).to_pylist() for c in ("html", "_constant")))]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())], names=schema.names)
 
     return pages.select(*(f.name for f in kept), host.alias("_host")).join(wrappers, "_host", "left").mapInArrow(read, schema)

@@ -314,6 +314,16 @@ def test_page_text(spark):
     assert all(got[10 + i] == f"Story {i} begins {'so ' * 20}{i}" for i in range(8))
 
 
+def test_pages_without_article_keep_all_varying_text(spark):
+    """Most text is in a list; heading and paragraphs lie outside it.  Every third page has another layout."""
+    first = lambda i: f"<body><div><h1>Head {i}</h1><p>Our motto</p><div><p>Start {i}</p></div><ul><li>{f'item {i} ' * 30}</li></ul></div></body>"
+    second = lambda i: f"<body><table><tr><th>Old pages</th><td>Cell {i}</td></tr></table><pre>Code {i}</pre></body>"
+    pages = [(i, f"http://c.example/{i}", second(i) if i % 3 == 0 else first(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), learn_from=64).collect()}
+    for i in range(12):
+        assert got[i] == (f"Cell {i}\nCode {i}" if i % 3 == 0 else f"Head {i}\nStart {i}\n{('item %d ' % i * 30).strip()}")
+
+
 def test_text_after_the_last_tag_is_kept():
     assert [b.text for b in page_text.page_blocks("<p>if a < b then c <3 d")] == ["if a < b then c <3 d"]
     assert [b.text for b in page_text.page_blocks("<p>one < two <a href='x")] == ["one < two"]
