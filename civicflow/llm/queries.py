@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import decontamination, language_model, minhash_dedup, packing, page_text, passage_dedup, token_counts, token_files, toxicity, vector_dedup
+from civicflow.llm import decontamination, exact_dedup, language_model, minhash_dedup, packing, page_text, passage_dedup, phrases, token_counts, token_files, toxicity, vector_codes, vector_dedup
+from civicflow.llm.groups import join_groups
 from civicflow.llm.tokens import tokenizer_path
 from civicflow.session import checkpoint_dir
 
@@ -97,3 +98,23 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(table(spark, base_dir, "documents"), folder, tokenizer_path(VOCABULARY), end_id=2)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector as four bytes, with what that loses for it and for its label."""
+    coded, books = vector_codes.encode_vectors(table(spark, base_dir, "embeddings"), parts=4, entries=256, rounds=4, scale=1_024)
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("rows"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return join_groups(coded, labels, "label", "rows").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
+
+
+def exact_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document stays of each text, entered into a new digest index."""
+    index = exact_dedup.DigestIndex(spark, f"{checkpoint_dir(spark)}/digests-{uuid.uuid4().hex}")
+    return index.add(table(spark, base_dir, "documents")).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def telling_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return phrases.mine_phrases(table(spark, base_dir, "documents"), longest=3, least=10, within=50, top=2_000)
