@@ -33,7 +33,8 @@ _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256
 _GROW = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = 64
 _FULL = 128  # slots below it hold a count; _FULL + s marks one that filled up in scan s
-_FLUSH = 1 << 22
+_FLUSH = 1 << 20
+_SLICE = 1 << 21  # bytes of text worked on at once
 
 
 class Slots:
@@ -66,7 +67,7 @@ def _joined(words: Words) -> np.ndarray:
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
-        for part in by_bytes(batch, "text"):
+        for part in by_bytes(batch, "text", _SLICE):
             for language in part.column("lang").unique().to_pylist():
                 yield language, part.column("text").filter(pc.equal(part.column("lang"), language))
 
@@ -178,8 +179,8 @@ def _spelled(batches: Iterator[pa.RecordBatch], longest: int, slots: Slots) -> I
 def count_phrases(texts: DataFrame, longest: int, least: int, most_bits: int = 28) -> tuple[DataFrame, DataFrame]:
     """((lang, phrase, size, f): exact counts of the phrases of up to ``longest`` words that occur ``least`` times or more in their language; (lang, n): all words).
 
-    ``texts`` holds lang and text, neither null.  There are about as many slots of
-    one byte as words, but never more than 2**most_bits.  With fewer slots than
+    ``texts`` holds lang and text, neither null.  There is a slot of one byte for
+    every two to four words, but there are never more than 2**most_bits.  With fewer slots than
     that, the last pass counts more phrases, and the result is the same.
     """
     spark = ready(texts).sparkSession
@@ -188,7 +189,7 @@ def count_phrases(texts: DataFrame, longest: int, least: int, most_bits: int = 2
     numbers.write.partitionBy("shard").parquet(folder)
     numbers = spark.read.schema("lang string, words binary, n long, shard int").parquet(folder)
     total = numbers.agg(F.sum("n")).first()[0] or 0
-    bits = min(most_bits, max(16, total.bit_length()))
+    bits = min(most_bits, max(16, (total // 4).bit_length()))
     state, told = None, spark.sparkContext.broadcast(Slots(bits, {}))
     for scan in range(SHARDS * longest):  # each length is complete a cycle after the one before, at the latest
         state = _scan(numbers.where(F.col("shard") == scan % SHARDS).select("words"), state, scan, longest, min(least, _FULL - 1), bits, told)
