@@ -55,7 +55,7 @@ def training_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 def labelled_toxic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled documents but for the fifth that is held out: doc_id, text, label."""
     labels = table(spark, base_dir, "labels").where(fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
-    return table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.labelled_texts(table(spark, base_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

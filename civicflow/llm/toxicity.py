@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.arrow_text import NOT_ALPHANUMERIC, HashIndex, WordRule, Words, add_columns, by_bytes, ready
+from civicflow.llm.arrow_text import NOT_ALPHANUMERIC, HashIndex, WordRule, Words, add_columns, by_bytes, ready, stored
 
 RULE = WordRule(NOT_ALPHANUMERIC, lower=True)
 STEMS = (4, 5, 6, 7, 8)  # bytes
@@ -145,6 +145,15 @@ class ExampleIndex:
         return float(chance), self.example[found[np.argsort(-cosines, kind="stable")[:3]]].tolist()
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int = 16_384) -> DataFrame:
+    """doc_id, text and label of at most ``max_examples`` labelled documents.
+
+    They are picked from ``labels`` (doc_id, label) by a hash of doc_id before any
+    text is read, so only their texts leave the table."""
+    picked = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    return stored(ready(documents).select("doc_id", "text").join(F.broadcast(stored(picked)), "doc_id"))
+
+
 def score_toxicity(documents: DataFrame, labelled: DataFrame, k: int = 15, max_examples: int = 16_384, max_features: int = 4_096) -> DataFrame:
     """Append ``toxicity`` (0 to 1, the chance of label 1) and ``evidence``
     (doc_ids of the nearest labelled examples) to every row.

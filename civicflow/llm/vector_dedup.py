@@ -1,9 +1,9 @@
 """Near-duplicate vectors by exact comparison within k-means cells.
 
 Spherical k-means on a sample gives the cells.  A vector lives in its nearest
-cell and also visits every cell in which a close enough vector could live, so
-no pair is missed.  Within a cell, blocks of vectors are multiplied with each
-other; equal vectors count as one throughout.
+cell and also visits those whose centre is hardly farther.  Within a cell, blocks
+of vectors are multiplied with each other.  A pair found in either home counts for
+both vectors, once.  Equal vectors count as one throughout.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,53 +67,60 @@ def _local_roots(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = new
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_000, per_cell: int = 1_000, block: int = 2_048) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, margin: float | None = 0.15, sample: int = 40_000, per_cell: int = 1_000, block: int = 2_048) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
     ``vectors`` holds vec_id and embedding.  Vectors of one length are linked
     when their cosine is ``least`` or more; ``component_id`` is the least vec_id
     reachable and ``kept`` marks the vector that has it.  Null and zero vectors
     and those with a null or non-finite part are linked with nothing.  A row
-    without a vec_id is compared with nothing and is kept.  ``sample`` bounds the
-    vectors that k-means learns from; all are compared.
+    without a vec_id is compared with nothing and is kept.  A vector visits the
+    cells whose centres have a cosine with it at most ``margin`` below its own
+    centre's.  With None it visits every cell in which a close enough vector could
+    live: no pair is missed, at many more visits.  ``sample`` bounds the vectors
+    that k-means learns from and, at eight for each, the cells; all are compared.
     """
     spark = ready(vectors).sparkSession
     rows = stored(vectors.select("vec_id", "embedding").mapInArrow(_read, "vec_id long, key binary, unit binary"))
     rows_with_id = rows.where("vec_id IS NOT NULL AND key IS NOT NULL")
     points = stored(rows_with_id.groupBy("key").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("unit").alias("unit")))
 
-    widths = [r[0] for r in points.select(F.octet_length("unit")).distinct().limit(1_000).collect()]
+    widths = [r[0] for r in points.select(F.octet_length("unit")).distinct().collect()]
     count = points.count()
     centres = {}
     for width in widths:
         some = points.where(F.octet_length("unit") == width).orderBy("key").limit(sample).select("unit").collect()
         units = np.frombuffer(b"".join(bytes(r.unit) for r in some)).reshape(len(some), -1)
-        centres[width] = spherical_kmeans(units, min(1_024, -(-count // per_cell)))
+        centres[width] = spherical_kmeans(units, max(1, min(len(units) // 8, -(-count // per_cell))))
     shared = spark.sparkContext.broadcast(centres)
     reach = float(np.sqrt(2 - 2 * least)) + 1e-9
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector with the cells it lives in or visits.
+        """Each vector once for every cell in ``cells``, those it lives in or visits.
 
         A vector within ``reach`` of one that lives in cell c is at most
         reach * |own centre - centre c| nearer to its own centre than to c's."""
         for batch in batches:
-            out = []
+            at, cell, homes, cells = [], [], [], []
             for i, value in enumerate(batch.column("unit")):
                 unit, own = np.frombuffer(value.as_buffer()), shared.value[len(value.as_buffer())]
                 near = own @ unit
                 home = int(np.argmax(near))
-                apart = np.linalg.norm(own - own[home], axis=1)
-                out += [(i, len(unit) * 4096 + int(c), int(c) == home) for c in np.flatnonzero(near[home] - near <= reach * apart + 1e-9)]
-            at, cell, lives = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(at, pa.int64())) for c in ("key", "first", "copies", "unit")), pa.array(cell, pa.int64()), pa.array(lives, pa.bool_())], names=["key", "first", "copies", "unit", "cell", "lives"])
-
-    placed = stored(points.mapInArrow(place, "key binary, first long, copies long, unit binary, cell long, lives boolean"))
+                farther = reach * np.linalg.norm(own - own[home], axis=1) + 1e-9 if margin is None else margin
+                visited = [len(unit) << 32 | int(c) for c in np.flatnonzero(near[home] - near <= farther)]
+                at += [i] * len(visited)
+                cell += visited
+                homes += [len(unit) << 32 | home] * len(visited)
+                cells += [visited] * len(visited)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(at, pa.int64())) for c in ("key", "first", "copies", "unit")), pa.array(cell, pa.int64()), pa.array(homes, pa.int64()), pa.array(cells, pa.list_(pa.int64()))],
+                                             names=["key", "first", "copies", "unit", "cell", "home", "cells"])
+
+    placed = stored(points.mapInArrow(place, "key binary, first long, copies long, unit binary, cell long, home long, cells array<long>"))
     parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
     placed = placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = placed.where("lives").select("*", all_parts.alias("other")).select("cell", F.col("part").alias("i"), F.col("other").alias("j"), F.lit(True).alias("asks"), "key", "first", "copies", "unit")
-    right = placed.select("*", all_parts.alias("other")).select("cell", F.col("other").alias("i"), F.col("part").alias("j"), F.lit(False).alias("asks"), "key", "first", "copies", "unit")
+    left = placed.where("cell = home").select("*", all_parts.alias("other")).select("cell", F.col("part").alias("i"), F.col("other").alias("j"), F.lit(True).alias("asks"), "first", "copies", "unit", "home", "cells")
+    right = placed.select("*", all_parts.alias("other")).select("cell", F.col("other").alias("i"), F.col("part").alias("j"), F.lit(False).alias("asks"), "first", "copies", "unit", "home", F.lit(None).cast("array<long>").alias("cells"))
 
     def compare(table: pa.Table) -> pa.Table:
         """Links of the block's residents with the other block, and one edge from each linked vector to its part's root."""
@@ -120,13 +128,19 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, sample: int
         units = np.frombuffer(b"".join(v.as_py() for v in table.column("unit"))).reshape(table.num_rows, -1)
         mine, theirs = np.flatnonzero(asks), np.flatnonzero(~asks)
         close = units[mine] @ units[theirs].T >= least
-        first, copies = table.column("first").to_numpy(), table.column("copies").to_numpy()
-        links = close @ copies[theirs]
+        first, copies, home = (table.column(c).to_numpy() for c in ("first", "copies", "home"))
+        links = np.concatenate([close @ copies[theirs], np.zeros(len(theirs), np.int64)])
+        cells = table.column("cells").take(pa.array(mine)).combine_chunks()
+        resident, visited = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+        for other in np.unique(home[theirs]):  # a visitor's own home counts the residents that visit it
+            comes = np.zeros(len(mine), bool)
+            comes[resident[visited == other]] = True
+            visitors = np.flatnonzero(home[theirs] == other)
+            links[len(mine) + visitors] = copies[mine[~comes]] @ close[np.ix_(~comes, visitors)]
         rows, columns = _local_roots(close) if len(mine) else (mine, np.full(len(theirs), 0))
-        linked = np.flatnonzero(columns < len(mine))
-        ids = np.concatenate([first[mine], first[theirs[linked]]])
-        roots = first[mine[np.concatenate([rows, columns[linked]])]] if len(mine) else ids
-        links = np.concatenate([links, np.zeros(len(linked), np.int64)])
+        ids = np.concatenate([first[mine], first[theirs]])
+        linked = columns < len(mine)
+        roots = np.concatenate([first[mine[rows]], np.where(linked, first[mine[np.where(linked, columns, 0)]], first[theirs])]) if len(mine) else ids
         keep = (links > 0) | (ids != roots)
         return pa.table({"a": ids[keep], "b": roots[keep], "links": links[keep].astype(np.int64)})
 

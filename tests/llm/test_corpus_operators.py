@@ -214,7 +214,8 @@ def test_benchmark_text_is_found_and_cut(spark, docs, rows, none):
     assert decontamination.find_benchmark_text(docs, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def test_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("margin", [None, 0.3])
+def test_vectors_match_brute_force(spark, margin):
     rng = np.random.default_rng(1)
     heads = rng.normal(size=(8, 6))
     vectors = [(i, (heads[i % 8] + rng.normal(size=6) * 0.12).tolist()) for i in range(160)]
@@ -225,7 +226,7 @@ def test_vectors_match_brute_force(spark):
     near = unit @ unit.T >= 0.95
     ids = [i for i, _ in vectors]
     want = components_of(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near)) if a < b])
-    for r in vector_dedup.near_duplicate_vectors(frame, per_cell=20, block=16).collect():
+    for r in vector_dedup.near_duplicate_vectors(frame, margin=margin, per_cell=20, block=16).collect():
         if r.vec_id in want:
             assert (r.n_links, r.component_id) == (near[ids.index(r.vec_id)].sum() - 1, want[r.vec_id])
         else:
@@ -233,6 +234,23 @@ def test_vectors_match_brute_force(spark):
     assert vector_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_few_visits_find_nearly_all_links(spark):
+    rng = np.random.default_rng(6)
+    heads = rng.normal(size=(12, 64))
+    base = heads[np.arange(2_000) % 12] + rng.normal(size=(2_000, 64)) * 1.2
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = rng.uniform(0.951, 1, (2_000, 1))
+    units = np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * aside])
+    links = (units @ units.T >= 0.95).sum(1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(frame, per_cell=80).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.99 * links.sum()
+
+
 def test_language_model_counts_every_word(docs, rows, none):
     train = F.col("doc_id") % 3 != 0
     counts = Counter()
