@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from civicflow import preset as P
 from civicflow.jobs import landed_source, landing, staging, store
-from civicflow.plans import build
+from civicflow.plans import build, refetched
+from civicflow.sources import tables
+
+REPAIRED_TABLE = "landing_repaired"
 
 
 def refresh_all_layers(spark: SparkSession, base_dir: str, as_of=P.AS_OF) -> DataFrame:
@@ -30,3 +33,15 @@ def publish_trusted(spark: SparkSession, base_dir: str, as_of=P.AS_OF) -> DataFr
     st = store(spark, base_dir)
     build.publish_trusted(st, staging(spark, base_dir), as_of)
     return st.read_group(build.TRUSTED, "trusted_geral")
+
+
+def replace_refetched_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the landing table without pages that a later, complete fetch of their period replaces."""
+    kept = refetched.without_replaced(landing(spark, base_dir), tables.page_files(spark, base_dir), tables.fetch_log(spark, base_dir))
+    return store(spark, base_dir).publish(build.LANDING_TABLE, kept)
+
+
+def repair_drifted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the landing table with the values of drifted pages in the columns that their header names."""
+    repaired = refetched.repair_drifted(landing(spark, base_dir), tables.page_files(spark, base_dir))
+    return store(spark, base_dir).publish(REPAIRED_TABLE, repaired)

@@ -99,6 +99,11 @@ def _joined_agency_sums(facts: DataFrame, stg: DataFrame) -> DataFrame:
         .groupBy(KEY, "agencia", "nome_agencia")
         .agg(F.count(F.lit(1)).alias("s_rows"))
     )
+    return weighted_sums(s, f)
+
+
+def weighted_sums(s: DataFrame, f: DataFrame) -> DataFrame:
+    """Joined rows per agency pair, from staging rows per key and agency (``s``) and facts per key (``f``)."""
     return (
         s.join(f, KEY, "inner")
         .groupBy("agencia", "nome_agencia")
@@ -121,7 +126,10 @@ def round_half_up_mean(total, n, places: int = 2):
 
 
 def agency_volume_vs_time(facts: DataFrame, stg: DataFrame) -> DataFrame:
-    sums = _joined_agency_sums(facts, stg)
+    return volume_from_sums(_joined_agency_sums(facts, stg))
+
+
+def volume_from_sums(sums: DataFrame) -> DataFrame:
     return sums.select(
         "agencia", "nome_agencia", "total_reclamacoes",
         round_half_up_mean(F.col("days_sum"), F.col("days_n")).alias("tempo_medio_resolucao_dias"),
@@ -129,5 +137,8 @@ def agency_volume_vs_time(facts: DataFrame, stg: DataFrame) -> DataFrame:
 
 
 def agency_slow_cases(facts: DataFrame, stg: DataFrame) -> DataFrame:
-    sums = _joined_agency_sums(facts, stg)
+    return slow_from_sums(_joined_agency_sums(facts, stg))
+
+
+def slow_from_sums(sums: DataFrame) -> DataFrame:
     return sums.where(F.col("casos_lentos") > 0).select("agencia", "nome_agencia", "casos_lentos")

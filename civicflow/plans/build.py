@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicflow import preset as P
 from civicflow.operators import layers, marts
+from civicflow.sources.landing import landing_records, read_pages, too_wide_records
 from civicflow.sources.store import TableStore
 
 TRUSTED = "trusted"
@@ -70,6 +71,25 @@ def refresh_all_layers(store: TableStore, landing: DataFrame, as_of=P.AS_OF, sou
     return out
 
 
+LANDING_TABLE = "landing"
+AUDIT_TABLE = "landing_audit"
+TOO_WIDE_TABLE = "landing_too_wide"
+
+
+def dashboard_from_pages(store: TableStore, landing_root: str, as_of=P.AS_OF) -> DataFrame:
+    """Build every layer from a folder of landed CSV pages; returns the released general table.
+
+    Unfinished uploads (``.tmp``) are not read.  The landed records, their number
+    and time span, and records with too many fields are published beside the layers.
+    """
+    pages = read_pages(store.spark, landing_root)
+    store.publish(TOO_WIDE_TABLE, too_wide_records(pages))
+    landed = store.publish(LANDING_TABLE, landing_records(pages))
+    store.publish(AUDIT_TABLE, marts.landing_audit(landed))
+    refresh_all_layers(store, landed, as_of)
+    return store.read_group(TRUSTED, "trusted_geral")
+
+
 class InvariantError(AssertionError):
     """A build whose layers do not agree."""
 

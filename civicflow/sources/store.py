@@ -12,6 +12,10 @@ Partitioned tables keep versions per partition: a publish writes only the
 partitions present in its DataFrame, and a reader takes, for each
 partition, the newest version holding it.  Rewriting one month therefore
 replaces only that month.
+
+Rows can also be appended: such a version holds the new rows and the names of
+the folders with all earlier ones.  A batch is appended once, however often
+it is sent.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ VERSION_KEY = "cf_version"
 SUCCESS = "_SUCCESS"
 RELEASED = "_RELEASED"
 SOURCE = "_SOURCE"
+EARLIER = "_EARLIER"
+BATCH = "_BATCH"
 
 
 def _source_marker(source: str) -> str:
@@ -36,6 +42,12 @@ def _source_marker(source: str) -> str:
     return f"{SOURCE}_{hashlib.sha1(source.encode('utf-8')).hexdigest()}"
 
 
+def _batch_marker(batch: str) -> str:
+    """Marker file whose name records the batch that a version added."""
+    import hashlib
+    return f"{BATCH}_{hashlib.sha1(batch.encode('utf-8')).hexdigest()}"
+
+
 def _new_version() -> str:
     # Sortable by creation time; the random suffix keeps concurrent writers apart.
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
@@ -64,6 +76,34 @@ class TableStore:
         fs, hpath = self._fs(path + "/" + SUCCESS)
         return bool(fs.exists(hpath))
 
+    def _mark(self, path: str, text: str = "") -> None:
+        fs, marker = self._fs(path)
+        out = fs.create(marker, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def folders(self, path: str) -> list[str]:
+        """The folders that hold a version's rows: its own and those it was appended to."""
+        fs, marker = self._fs(f"{path}/{EARLIER}")
+        if not fs.exists(marker):
+            return [path]
+        stream = fs.open(marker)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return [*filter(None, text.split("\n")), path]
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(*self.folders(path))
+
+    def _with_batch(self, name: str, batch: str, committed: str) -> str | None:
+        """The version that added ``batch``, if one with the marker ``committed`` did."""
+        fs, pattern = self._fs(f"{self.table_path(name)}/{VERSION_KEY}=*/{_batch_marker(batch)}")
+        for found in fs.globStatus(pattern) or []:
+            path = found.getPath().getParent().toString()
+            if fs.exists(self._fs(f"{path}/{committed}")[1]):
+                return path
+        return None
+
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -99,7 +139,22 @@ class TableStore:
             return None
         path = f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}"
         fs, marker = self._fs(f"{path}/{_source_marker(source)}")
-        return self.spark.read.parquet(path) if fs.exists(marker) else None
+        return self._load(path) if fs.exists(marker) else None
+
+    def append(self, name: str, df: DataFrame, batch: str) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` and return them read back.
+
+        If ``batch`` was added before, nothing is written and the rows of then
+        are returned."""
+        path = self._with_batch(name, batch, SUCCESS)
+        if path is None:
+            versions = self.versions(name)
+            earlier = self.folders(f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}") if versions else []
+            path = f"{self.table_path(name)}/{VERSION_KEY}={_new_version()}"
+            self._mark(f"{path}/{EARLIER}", "\n".join(earlier))
+            self._mark(f"{path}/{_batch_marker(batch)}")
+            df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
 
     def fingerprint(self, paths: list[str]) -> str:
         """Digest of the files under ``paths`` (path, size, modification time)."""
@@ -121,7 +176,7 @@ class TableStore:
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}")
+        return self._load(f"{self.table_path(name)}/{VERSION_KEY}={versions[-1]}")
 
     # -- partitioned tables
     def publish_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -155,24 +210,44 @@ class TableStore:
 
     # -- groups of tables released together
     def publish_group(self, group: str, tables: dict[str, DataFrame],
-                      check: Callable[[dict[str, DataFrame]], object] | None = None) -> str:
+                      check: Callable[[dict[str, DataFrame]], object] | None = None,
+                      earlier: dict[str, list[str]] | None = None, batch: str | None = None) -> str:
         """Write every table of ``tables`` into one new release of ``group``.
 
         The release becomes visible only when its ``_RELEASED`` marker is
         written, after the last table has committed, so readers see either
         all the tables of a release or none of them.  ``check`` gets the
         written tables before that; when it raises, the release stays hidden.
+        ``earlier`` names folders whose rows a table keeps beside the new ones,
+        and ``batch`` what the release adds (see :meth:`released`).
         """
         version = _new_version()
         base = f"{self.table_path(group)}/{VERSION_KEY}={version}"
         for name, df in tables.items():
-            df.write.parquet(f"{base}/{name}")
+            if earlier and earlier.get(name):
+                self._mark(f"{base}/{name}/{EARLIER}", "\n".join(earlier[name]))
+            df.write.mode("append").parquet(f"{base}/{name}")
+        if batch is not None:
+            self._mark(f"{base}/{_batch_marker(batch)}")
         if check:
             check({name: self.spark.read.parquet(f"{base}/{name}") for name in tables})
         fs, marker = self._fs(f"{base}/{RELEASED}")
         fs.create(marker, False).close()
         return version
 
+    def released(self, group: str, batch: str) -> bool:
+        """Whether a complete release of ``group`` added ``batch``."""
+        return self._with_batch(group, batch, RELEASED) is not None
+
+    def in_group(self, group: str, name: str) -> bool:
+        """Whether the newest complete release of ``group`` has a table ``name``."""
+        releases = self.releases(group)
+        return bool(releases) and self._committed(f"{self.table_path(group)}/{VERSION_KEY}={releases[-1]}/{name}")
+
+    def group_folders(self, group: str, name: str) -> list[str]:
+        """The folders that hold table ``name`` of the newest complete release."""
+        return self.folders(f"{self.table_path(group)}/{VERSION_KEY}={self.releases(group)[-1]}/{name}")
+
     def releases(self, group: str) -> list[str]:
         base = self.table_path(group)
         out = []
@@ -189,4 +264,4 @@ class TableStore:
         releases = self.releases(group)
         if not releases:
             raise FileNotFoundError(f"group {group!r} has no complete release under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(group)}/{VERSION_KEY}={releases[-1]}/{name}")
+        return self._load(f"{self.table_path(group)}/{VERSION_KEY}={releases[-1]}/{name}")

@@ -13,7 +13,7 @@ from civicflow.jobs import (
     analytics_jobs, build_jobs, extract_jobs, layer_jobs, quality_jobs, trusted_jobs, version_jobs,
 )
 from civicflow.operators import analytics_sql, layers_sql, marts_sql, quality_sql, versions_sql
-from civicflow.plans import build_sql, extract_sql, merge_sql
+from civicflow.plans import build_sql, extract_sql, merge_sql, refetched_sql
 from tests.conftest import data_dir
 
 CASES = {
@@ -91,6 +91,8 @@ CASES = {
     "publish_trusted": (build_jobs.publish_trusted, build_sql.PUBLISH_TRUSTED_SQL),
     "refresh_all_layers": (build_jobs.refresh_all_layers, build_sql.REFRESH_ALL_LAYERS_SQL),
     "layer_invariants": (quality_jobs.layer_invariants, build_sql.LAYER_INVARIANTS_SQL),
+    "replace_refetched_periods": (build_jobs.replace_refetched_periods, refetched_sql.REPLACE_REFETCHED_PERIODS_SQL),
+    "repair_drifted_pages": (build_jobs.repair_drifted_pages, refetched_sql.REPAIR_DRIFTED_PAGES_SQL),
     "merge_new_pages": (version_jobs.merge_new_pages, merge_sql.MERGE_NEW_PAGES_SQL),
 }
 

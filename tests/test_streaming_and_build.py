@@ -32,15 +32,15 @@ def sorted_rows(df, cols):
 
 
 def test_incremental_load_resumes_and_matches_batch(spark, scratch_dir):
-    lnd, state = scratch_dir + "/landing", scratch_dir + "/state"
+    lnd, state, store = scratch_dir + "/landing", scratch_dir + "/state", TableStore(spark, scratch_dir + "/tables")
     write_page(lnd, "landing/service_requests/2024/01/p0.csv",
                [("1", "2024-01-01T10:00:00.000", "HPD", "Open"), ("2", "2024-01-01T11:30:00.000", "HPD", "Closed")])
-    first = incremental.incremental_load(spark, lnd, state)
+    first = incremental.incremental_load(spark, lnd, state, store=store)
     assert first.count() == 2
     write_page(lnd, "landing/service_requests/2024/01/p1.csv",
                [("1", "2024-01-01T10:00:00.000", "HPD", "Closed"), ("3", "not-a-date", "dot", "Open")])
-    second = incremental.incremental_load(spark, lnd, state)
-    again = incremental.incremental_load(spark, lnd, state)
+    second = incremental.incremental_load(spark, lnd, state, store=store)
+    again = incremental.incremental_load(spark, lnd, state, store=store)
     batch = layers.staging(layers.raw_typed(landing.landing_records(landing.read_pages(spark, lnd))))
     cols = ["chave_unica", "data_criacao", "agencia", "status", "status_analise"]
     assert sorted_rows(second, cols) == sorted_rows(again, cols) == sorted_rows(batch, cols)
