@@ -6,14 +6,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.jobs import landing, store
-from civicflow.operators import versions
+from civicflow.jobs import landing, start, store
+from civicflow.operators import outcomes, versions
 from civicflow.plans import merge
+from civicflow.session import code_digest
 from civicflow.sources import tables
 
 # Reference time of the overdue report, and the calendar of the daily backlog.
 OVERDUE_AS_OF = dt.datetime(2025, 2, 1)
 BACKLOG_FIRST_DAY, BACKLOG_LAST_DAY = dt.date(2021, 1, 1), dt.date(2024, 12, 31)
+# Quarter starts for which the agency report is reproduced.
+REPORT_TIMES = [dt.datetime(year, month, 1) for year in range(2022, 2026) for month in (1, 4, 7, 10)][1:14]
+
+CURRENT_STATE_TABLE = "current_state"
 
 
 def _inputs(spark, base_dir):
@@ -21,8 +26,14 @@ def _inputs(spark, base_dir):
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging values of the latest version of every request."""
-    return versions.current_requests(*_inputs(spark, base_dir))
+    """The current state of each request, picked, cleaned and published once per input."""
+    st = store(start(spark), base_dir)
+    inputs = [tables.table_path(base_dir, name) for name in (tables.REQUEST_ROWS, tables.PAGE_FILES)]
+    source = f"{st.fingerprint(inputs)}/{code_digest()}"
+    published = st.read_current(CURRENT_STATE_TABLE, source)
+    if published is not None:
+        return published
+    return st.publish(CURRENT_STATE_TABLE, versions.current_requests(*_inputs(spark, base_dir)), source=source)
 
 
 def latest_version_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +84,27 @@ def repeat_location_complaints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def address_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.address_sessions(current(spark, base_dir))
+
+
+def agency_breach_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.agency_breach_trend(current(spark, base_dir))
+
+
+def borough_service_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.borough_service_gap(current(spark, base_dir))
+
+
+def time_to_close_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.time_to_close_curve(current(spark, base_dir), tables.page_files(spark, base_dir))
+
+
+def recurrence_after_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.recurrence_after_closure(current(spark, base_dir))
+
+
+def recover_boroughs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.recover_boroughs(current(spark, base_dir))
+
+
+def past_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.past_reports(*_inputs(spark, base_dir), REPORT_TIMES)

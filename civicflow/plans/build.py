@@ -10,7 +10,7 @@ per key) is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import preset as P
@@ -55,17 +55,27 @@ def refresh_all_layers(store: TableStore, landing: DataFrame, as_of=P.AS_OF, sou
     see them; a failing check raises and leaves the last release in place.
     ``source`` names the landed input, so later jobs can reuse staging.
     """
-    raw = store.publish(RAW_TABLE, layers.raw_typed(landing))
-    stg = store.publish(STAGING_TABLE, layers.staging(raw), source=source)
+    seen = {name: Observation(name) for name in ("landing", "raw", "staging", "facts", "general")}
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        """``df`` with its rows counted as they are written."""
+        return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
+
+    raw = store.publish(RAW_TABLE, counted("raw", layers.raw_typed(counted("landing", landing))))
+    stg = store.publish(STAGING_TABLE, counted("staging", layers.staging(raw)), source=source)
+    trusted = trusted_tables(stg, as_of)
+    for name, table in (("facts", "trusted_tempo_medio_resolucao"), ("general", "trusted_geral")):
+        trusted[table] = counted(name, trusted[table])
 
     def check(written: dict[str, DataFrame]) -> None:
         general = written["trusted_geral"]
         layer_invariants(store.spark, landing, raw, stg, written["trusted_tempo_medio_resolucao"], general,
                          written["trusted__reclamacoes_por_bairro"], written["trusted__status_reclamacoes"],
                          written["trusted_reclamacoes_por_agencia"], written["trusted__top_tipos_reclamacao"],
-                         marts.missing_type_audit(general), written["trusted_agencia_volume_x_tempo"])
+                         marts.missing_type_audit(general), written["trusted_agencia_volume_x_tempo"],
+                         rows={name: observed.get["rows"] for name, observed in seen.items()})
 
-    store.publish_group(TRUSTED, trusted_tables(stg, as_of), check)
+    store.publish_group(TRUSTED, trusted, check)
     out = {RAW_TABLE: raw, STAGING_TABLE: stg}
     out.update({name: store.read_group(TRUSTED, name) for name in TRUSTED_TABLES})
     return out
@@ -97,37 +107,38 @@ class InvariantError(AssertionError):
 def layer_invariants(spark: SparkSession, landing: DataFrame, raw: DataFrame, stg: DataFrame,
                      facts: DataFrame, general: DataFrame, by_borough: DataFrame, by_status: DataFrame,
                      by_agency: DataFrame, by_type: DataFrame, missing_types: DataFrame,
-                     agency_time: DataFrame, fail: bool = True) -> DataFrame:
+                     agency_time: DataFrame, fail: bool = True, rows: dict[str, int] | None = None) -> DataFrame:
     """Row counts across layers and sums of the summaries, one row per check.
 
     Every figure is a single aggregate; only the handful of resulting
     numbers reach the driver.  With ``fail`` set, a failing check raises
-    :class:`InvariantError` after the table is built.
+    :class:`InvariantError` after the table is built.  ``rows`` holds counts
+    taken while the layers were written, which saves reading them again.
     """
-    def count(df):
-        return df.agg(F.count(F.lit(1))).first()[0]
+    def count(name, df):
+        return rows[name] if rows else df.agg(F.count(F.lit(1))).first()[0]
 
     def total(df, c):
         return df.agg(F.coalesce(F.sum(c), F.lit(0))).first()[0]
 
-    landed = count(landing)
-    staged = count(stg)
+    landed = count("landing", landing)
+    staged = count("staging", stg)
     squares = total(stg.where(F.col("chave_unica").isNotNull()).groupBy("chave_unica").count()
                     .select((F.col("count") * F.col("count")).alias("sq")), "sq")
     checks = [
-        ("raw_rows", landed, count(raw)),
+        ("raw_rows", landed, count("raw", raw)),
         ("staging_rows", landed, staged),
-        ("facts_rows", landed, count(facts)),
-        ("general_rows", landed, count(general)),
+        ("facts_rows", landed, count("facts", facts)),
+        ("general_rows", landed, count("general", general)),
         ("borough_sum", staged, total(by_borough, "total_reclamacoes")),
         ("status_sum", staged, total(by_status, "total")),
         ("agency_sum", staged, total(by_agency, "total_reclamacoes")),
         ("type_sum", staged, total(by_type, "total_reclamacoes") + total(missing_types, "quantidade")),
         ("join_rows", squares, total(agency_time, "total_reclamacoes")),
     ]
-    rows = [(name, int(e), int(a), int(e) == int(a)) for name, e, a in checks]
-    result = spark.createDataFrame(rows, "check string, expected bigint, actual bigint, passed boolean")
-    failed = [r[0] for r in rows if not r[3]]
+    judged = [(name, int(e), int(a), int(e) == int(a)) for name, e, a in checks]
+    result = spark.createDataFrame(judged, "check string, expected bigint, actual bigint, passed boolean")
+    failed = [r[0] for r in judged if not r[3]]
     if fail and failed:
         raise InvariantError(f"layer checks failed: {', '.join(failed)}")
     return result

@@ -12,7 +12,7 @@ import pytest
 from civicflow.jobs import (
     analytics_jobs, build_jobs, extract_jobs, layer_jobs, quality_jobs, trusted_jobs, version_jobs,
 )
-from civicflow.operators import analytics_sql, layers_sql, marts_sql, quality_sql, versions_sql
+from civicflow.operators import analytics_sql, layers_sql, marts_sql, outcomes_sql, quality_sql, versions_sql
 from civicflow.plans import build_sql, extract_sql, merge_sql, refetched_sql
 from tests.conftest import data_dir
 
@@ -93,6 +93,11 @@ CASES = {
     "layer_invariants": (quality_jobs.layer_invariants, build_sql.LAYER_INVARIANTS_SQL),
     "replace_refetched_periods": (build_jobs.replace_refetched_periods, refetched_sql.REPLACE_REFETCHED_PERIODS_SQL),
     "repair_drifted_pages": (build_jobs.repair_drifted_pages, refetched_sql.REPAIR_DRIFTED_PAGES_SQL),
+    "agency_breach_trend": (version_jobs.agency_breach_trend, outcomes_sql.AGENCY_BREACH_TREND_SQL),
+    "borough_service_gap": (version_jobs.borough_service_gap, outcomes_sql.BOROUGH_SERVICE_GAP_SQL),
+    "time_to_close_curve": (version_jobs.time_to_close_curve, outcomes_sql.TIME_TO_CLOSE_CURVE_SQL),
+    "recurrence_after_closure": (version_jobs.recurrence_after_closure, outcomes_sql.RECURRENCE_AFTER_CLOSURE_SQL),
+    "recover_boroughs": (version_jobs.recover_boroughs, outcomes_sql.RECOVER_BOROUGHS_SQL),
     "merge_new_pages": (version_jobs.merge_new_pages, merge_sql.MERGE_NEW_PAGES_SQL),
 }
 
