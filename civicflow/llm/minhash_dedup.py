@@ -26,8 +26,8 @@ from civicflow.llm.components import components
 
 RULE = WordRule(WHITE_SPACE, lower=True)
 BINS, ROWS, BANDS = 128, 5, 25
-#: Shingles are counted by this many bits of their hash, in so many blocks.
-COUNT_BITS, _BLOCKS = 20, 16
+#: The table that counts shingles has at most 2**MOST_BITS slots and travels in so many blocks.
+MOST_BITS, _BLOCKS = 26, 64
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _rng = np.random.default_rng(7)
 #: For each attempt and bin, the bin that an empty one copies.
@@ -108,23 +108,45 @@ def _similar(size: int, least: int):
     return run
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+class ShingleCounts:
+    """In how many texts the shingles of each slot occur, up to 65,535; opened once by each worker."""
 
+    def __init__(self, bits: int, blocks: dict[int, bytes]):
+        self.bits, self.blocks, self.table = bits, blocks, None
+
+    def read(self, hashes: np.ndarray) -> np.ndarray:
+        if self.table is None:
+            self.table = np.zeros((_BLOCKS, (1 << self.bits) // _BLOCKS), np.uint16)
+            for block, data in self.blocks.items():
+                self.table[block] = np.frombuffer(pa.decompress(data, self.table[block].nbytes, codec="zstd"), np.uint16)
+            self.table = self.table.reshape(-1)
+        return self.table[hashes & np.uint64((1 << self.bits) - 1)]
+
+
+def _shingle_counts(texts: DataFrame, size: int) -> ShingleCounts:
+    """The counts of all shingles of ``texts`` (text, n), with two slots or more for each as long as they fit."""
+    total = texts.agg(F.sum("n")).first()[0] or 0
+    bits = min(MOST_BITS, max(12, int(2 * total).bit_length()))
+    width = (1 << bits) // _BLOCKS
 
-def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """In how many of ``texts`` the shingles of each slot occur."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for part in by_bytes(batch, "text"):
-                total += np.bincount(_slots(shingle_sets(part.column("text"), size)[0]), minlength=len(total))
-        if total.any():
-            yield pa.RecordBatch.from_pydict({"block": pa.array(range(_BLOCKS), pa.int32()), "data": [p.tobytes() for p in np.split(total, _BLOCKS)]})
+                slot, times = np.unique(shingle_sets(part.column("text"), size)[0] & np.uint64((1 << bits) - 1), return_counts=True)
+                edges = np.searchsorted(slot, np.arange(_BLOCKS + 1, dtype=np.uint64) * np.uint64(width))
+                times, slot = np.minimum(times, 65_535).astype(np.uint16), (slot % np.uint64(width)).astype(np.uint32)
+                parts = [(k, slot[i:j].tobytes() + times[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges[:-1], edges[1:])) if i < j]
+                yield pa.RecordBatch.from_pydict({"block": pa.array([k for k, _ in parts], pa.int32()), "data": pa.array([d for _, d in parts], pa.binary())})
+
+    def merge(held: np.ndarray | None, data: bytes) -> np.ndarray:
+        held, n = np.zeros(width, np.uint16) if held is None else held, len(data) // 6
+        slot = np.frombuffer(data, np.uint32, n)
+        held[slot] = np.minimum(held[slot].astype(np.int64) + np.frombuffer(data, np.uint16, n, 4 * n), 65_535)
+        return held
 
-    merge = lambda held, data: np.frombuffer(data, np.int64) + (0 if held is None else held)
-    rows = merge_blocks(texts.select("text").mapInArrow(count, "block int, data binary"), merge, lambda a: a.tobytes()).collect()
-    return np.concatenate([np.frombuffer(bytes(r.data), np.int64) for r in sorted(rows)]) if rows else np.zeros(1 << COUNT_BITS, np.int64)
+    rows = merge_blocks(texts.select("text").mapInArrow(count, "block int, data binary"), merge,
+                        lambda held: pa.compress(held.tobytes(), codec="zstd", asbytes=True)).toLocalIterator()
+    return ShingleCounts(bits, {block: bytes(data) for block, data in rows})
 
 
 def _rare_shingles(texts: DataFrame, size: int, least: int) -> DataFrame:
@@ -141,7 +163,7 @@ def _rare_shingles(texts: DataFrame, size: int, least: int) -> DataFrame:
             for part in by_bytes(batch, "text"):
                 hashes, rows = shingle_sets(part.column("text"), size)
                 n = np.diff(rows)
-                row, times = np.repeat(np.arange(len(n)), n), counts.value[_slots(hashes)]
+                row, times = np.repeat(np.arange(len(n)), n), counts.value.read(hashes)
                 order = np.lexsort((hashes, times, row))
                 rest = rows[1:][row] - np.arange(len(row))
                 kept = (100 * rest >= least * n[row]) & (times[order] > 1)
@@ -149,7 +171,9 @@ def _rare_shingles(texts: DataFrame, size: int, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(row)), pa.array(n[row]), pa.array(hashes[order][kept].view(np.int64)), pa.array(rest[kept])],
                                                  names=["node", "n", "shingle", "rest"])
 
-    return texts.select("node", "text").mapInArrow(pick, "node long, n long, shingle long, rest long")
+    rare = stored(texts.select("node", "text").mapInArrow(pick, "node long, n long, shingle long, rest long"))
+    counts.destroy()
+    return rare
 
 
 def _sharing_pairs(rare: DataFrame, roots: DataFrame, least: int, heads: bool) -> DataFrame:
@@ -209,8 +233,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
         centres = grouped.groupBy("key").agg(F.min(rank).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         pairs = grouped.join(centres, "key").where("root <> centre.root")
 
-    open_nodes = grouped.join(centres.select("key"), "key").select("node").distinct()
-    rare = stored(_rare_shingles(stored(texts.join(open_nodes, "node", "left_semi")), size, least))
+    open_nodes = grouped.join(centres.select("key"), "key").select("node", "n").distinct()
+    rare = _rare_shingles(stored(texts.join(open_nodes, "node")), size, least)
     for heads in (True, False):  # large groups that belong together are joined by few pairs before all others are compared
         found = linked_pairs(_sharing_pairs(rare, roots, least, heads))
         if not found.isEmpty():
