@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, add_columns, by_bytes, merge_blocks, ready, stored
@@ -183,15 +183,20 @@ def _sharing_pairs(rare: DataFrame, roots: DataFrame, least: int, heads: bool) -
     grouped = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     grouped = stored(grouped.join(mixed, "shingle"))
-    groups = grouped.groupBy("shingle", "root").agg(F.max(F.struct("rest", "n", "node")).alias("b"))
+    groups = grouped.groupBy("shingle", "root").agg(F.max(F.struct("rest", "n", "node")).alias("b"), F.max("rest").alias("most"), F.min("n").alias("fewest"))
+
+    def enough(rest: str, n: str, other_rest: str, other_n: str) -> Column:
+        """Whether sets of these sizes can be alike if what they share starts here."""
+        return F.least(rest, other_rest) * (100 + least) >= (F.col(n) + F.col(other_n)) * least
+
     if heads:
         pairs = grouped.withColumnRenamed("root", "other").join(groups, "shingle").where("other <> root")
     else:  # groups are paired before their members, so that members of one group never meet
-        met = groups.select("shingle", F.col("root").alias("other")).join(groups.select("shingle", "root"), "shingle").where("other < root")
+        others = groups.select("shingle", F.col("root").alias("other"), F.col("most").alias("other_most"), F.col("fewest").alias("other_fewest"))
+        met = others.join(groups.drop("b"), "shingle").where((F.col("other") < F.col("root")) & enough("most", "fewest", "other_most", "other_fewest"))
         second = grouped.select("shingle", "root", F.struct("rest", "n", "node").alias("b"))
-        pairs = met.join(grouped.withColumnRenamed("root", "other"), ["shingle", "other"]).join(second, ["shingle", "root"])
-    enough = F.least("rest", "b.rest") * (100 + least) >= (F.col("n") + F.col("b.n")) * least
-    return pairs.where(enough).select(F.col("node").alias("a"), F.col("b.node").alias("b")).distinct()
+        pairs = met.join(grouped.withColumnRenamed("root", "other"), ["shingle", "other"]).where(enough("rest", "n", "most", "fewest")).join(second, ["shingle", "root"])
+    return pairs.where(enough("rest", "n", "b.rest", "b.n")).select(F.col("node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> DataFrame:
