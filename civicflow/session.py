@@ -44,6 +44,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def register_source(spark: SparkSession, source: type) -> None:
+    """Register a Python data source for streams too.
+
+    Spark plans and commits those in Python processes of the driver's machine,
+    which look for modules in PYTHONPATH only, so the shipped packages go there.
+    """
+    import os
+    import sys
+    from pyspark import SparkFiles
+
+    environment = spark.sparkContext.environment
+    before = environment.get("PYTHONPATH")
+    shipped = [p for p in sys.path if p.startswith(SparkFiles.getRootDirectory())]
+    environment["PYTHONPATH"] = os.pathsep.join([*shipped, *filter(None, [before])])
+    try:
+        spark.dataSource.register(source)
+    finally:
+        environment.pop("PYTHONPATH")
+        if before is not None:
+            environment["PYTHONPATH"] = before
+
+
 def _package_files(package) -> tuple[str, list[str], str]:
     """(package folder, its source files, a digest of their names and contents)."""
     import hashlib

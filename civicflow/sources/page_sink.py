@@ -4,7 +4,8 @@
 Tasks write below a hidden folder that no reader lists.  When the last task is
 done the files move to their places; when the job fails, none does.  A stream's
 batch moves as one folder, named by its number, so a batch that is repeated
-after a stop finds itself landed.
+after a stop finds itself landed.  Register the format with
+:func:`civicflow.session.register_source`.
 """
 
 from __future__ import annotations

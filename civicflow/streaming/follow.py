@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.session import prepare, register_source
 from civicflow.sources import landing, page_sink, paged
 from civicflow.streaming.incremental import run_until_caught_up, state_root
 
@@ -18,8 +19,8 @@ def follow_service(spark: SparkSession, options: dict, landing_root: str, root:
     Returns the landing table of all runs.
     """
     root = root or state_root(spark, "follow_service")
-    spark.dataSource.register(paged.PagedServiceSource)
-    spark.dataSource.register(page_sink.PageFilesSink)
+    register_source(prepare(spark), paged.PagedServiceSource)
+    register_source(spark, page_sink.PageFilesSink)
     pages = spark.readStream.format("civicflow_paged").options(**options).load()
     name = F.format_string("w%s_%s_o%09d.csv", F.date_format("window_start", "yyyyMMdd'T'HHmmss"), F.date_format("window_end", "yyyyMMdd'T'HHmmss"), "page_offset")
     run_until_caught_up(pages.select(name.alias("page_path"), "body").writeStream.format("civicflow_pages")

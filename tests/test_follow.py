@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from civicflow.session import register_source
 from civicflow.sources import landing, page_sink, paged
 from civicflow.streaming.follow import follow_service
 
@@ -36,7 +37,7 @@ def test_each_record_lands_once_over_many_runs(spark, scratch_dir):
 
 
 def test_a_failed_write_shows_no_page(spark, scratch_dir):
-    spark.dataSource.register(page_sink.PageFilesSink)
+    register_source(spark, page_sink.PageFilesSink)
     pages = spark.range(6).select(F.format_string("2024/p%d.csv", "id").alias("page_path"), F.concat(F.lit("h\n"), F.col("id").cast("string")).alias("body"))
     land = lambda df: df.repartition(3).write.format("civicflow_pages").mode("append").option("path", page_sink.sink_uri(spark, scratch_dir)).save()
     with pytest.raises(PySparkException):
