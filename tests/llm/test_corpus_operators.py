@@ -345,3 +345,27 @@ def test_pages_without_article_keep_all_varying_text(spark):
 def test_text_after_the_last_tag_is_kept():
     assert [b.text for b in page_text.page_blocks("<p>if a < b then c <3 d")] == ["if a < b then c <3 d"]
     assert [b.text for b in page_text.page_blocks("<p>one < two <a href='x")] == ["one < two"]
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><p class="a"">First part.</p><p>Second.</p></article>', "First part.\nSecond."),
+    ("<article><p title=John's>One.</p><p>Two.</p><p>It's three.</p></article>", "One.\nTwo.\nIt's three."),
+    ('<article><p class="share-price">12 up</p><p class="menu-recipe">Boil.</p><p class="share-buttons">Tell all</p><p data-hidden=1>Seen</p></article>', "12 up\nBoil.\nSeen"),
+    ("<div><p>The story is long.</p><p>It goes on.</p></div><article><p>Read too</p></article>", "The story is long.\nIt goes on."),
+    ("<div>by us</div><main><h1>Head</h1><article>Story</article></main>", "Head\nStory"),
+    ("<!--><p>a<!-- x --!>b</ c>d<p title=\"1>2\">e<p a='never closed>f", "abd\ne\nf"),
+    ("<div class='siteFooter'>us</div><div class='comment-list'>me too</div><p hidden>no</p><p class=ad-300x250>buy</p><style-guide>kept</style-guide>", "kept"),
+])
+def test_pages_are_read_as_browsers_do(page, text):
+    assert page_text.main_text(page, frozenset()) == text
+
+
+def test_template_lines_inside_articles_go(spark):
+    """Columns named as working columns stay; copies of one story do not make it a template."""
+    story = lambda i: f"<article><h1>Head {i}</h1><p>Story {i} {'so ' * 30}</p><p>More {i}</p><p>Write to our desk.</p></article>"
+    pages = [(i, f"http://d.example/{i}", story(i), "h", "c") for i in range(40)]
+    pages += [(100 + i, f"http://e.example/{i}", f"<script>{i}</script>{story(7)}", "h", "c") for i in range(40)]
+    got = {r.page_id: (r.text, r.host, r.constant) for r in page_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string, host string, constant string")).collect()}
+    whole = lambda i: f"Head {i}\nStory {i} {('so ' * 30).strip()}\nMore {i}"
+    assert got == {i: (whole(i), "h", "c") for i in range(40)} | {100 + i: (f"{whole(7)}\nWrite to our desk.", "h", "c") for i in range(40)}
