@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, LongType
 
-from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, by_bytes, merge_blocks, ready
+from civicflow.llm.arrow_text import WHITE_SPACE, WordRule, Words, by_bytes, merge_blocks, ready, shuffles_freed, stored
 
 RULE = WordRule(WHITE_SPACE, lower=False)
 _SALTS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -116,7 +116,7 @@ def count_windows(texts: DataFrame, window: int, width_bits: int) -> Sketch:
     def finish(counts: np.ndarray) -> bytes:
         return pa.compress(np.packbits(counts == 2, bitorder="little").tobytes(), codec="zstd", asbytes=True)
 
-    rows = merge_blocks(texts.mapInArrow(count, "block int, data binary"), merge, finish).toLocalIterator()
+    rows = stored(merge_blocks(texts.mapInArrow(count, "block int, data binary"), merge, finish)).toLocalIterator()
     return Sketch({block: bytes(data) for block, data in rows}, width_bits)
 
 
@@ -132,12 +132,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits:
     2**width_bits bits, held by every task.
     """
     spark = ready(documents).sparkSession
-    sketch = spark.sparkContext.broadcast(count_windows(documents.select("text"), window, width_bits))
+    with shuffles_freed(spark):
+        sketch = spark.sparkContext.broadcast(count_windows(documents.select("text"), window, width_bits))
     kept = [f for f in documents.schema if f.name.lower() not in ("n_words", "n_removed")]
     key = ["_text_key", "_text_check"]
     placed = documents.select(*(f.name for f in kept), F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("_rank"),
                               F.xxhash64("text").alias("_text_key"), F.hash("text").alias("_text_check"))
-    copied = placed.groupBy(key).agg(F.min("_rank").alias("_first"), F.max("_rank").alias("_last")).where("_first < _last").drop("_last")
+    with shuffles_freed(spark):
+        copied = stored(placed.groupBy(key).agg(F.min("_rank").alias("_first"), F.max("_rank").alias("_last")).where("_first < _last").drop("_last"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,10 +154,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits:
                     pa.array((words.window_check(begin, window) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                     names=["_rank", *key, "first_word", "hash", "check"])
 
-    # both joins deal the texts out by the same key, so Spark shuffles them once
-    found = placed.join(copied, key, "left").mapInArrow(candidates, "_rank long, _text_key long, _text_check int, first_word int, hash long, check int")
-    firsts = found.groupBy("hash", "check").agg(F.min("_rank").alias("holder"), F.max("_rank").alias("last")).where("holder < last").drop("last")
-    cuts = found.join(firsts, ["hash", "check"]).where("_rank > holder").groupBy(key).agg(F.collect_set("first_word").alias("_cut_at"))
+    with shuffles_freed(spark):
+        found = stored(placed.join(copied, key, "left").mapInArrow(candidates, "_rank long, _text_key long, _text_check int, first_word int, hash long, check int"))
+        cuts = stored(_later_windows(found).groupBy(key).agg(F.collect_set("first_word").alias("_cut_at")))
+    sketch.destroy()
     cut = placed.join(copied.join(cuts, key, "full"), key, "left")
     schema = StructType([*kept, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
@@ -168,6 +170,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, width_bits:
     return cut.mapInArrow(shorten, schema)
 
 
+def _later_windows(found: DataFrame, share: int = 10_000) -> DataFrame:
+    """The rows of ``found`` whose window a smaller ``_rank`` holds too.
+
+    Windows that make up more than one in ``share`` of all rows are broadcast, which
+    are never more than ``share``, so that a passage of many documents is spread over
+    the tasks; all others meet their rows in a shuffle."""
+    window = ["hash", "check"]
+    repeated = stored(found.groupBy(window).agg(F.min("_rank").alias("holder"), F.max("_rank").alias("last"), F.count(F.lit(1)).alias("rows"))
+                      .where("holder < last").drop("last"))
+    total = repeated.agg(F.sum("rows")).first()[0] or 0
+    often = F.broadcast(repeated.where(F.col("rows") * share > total).drop("rows"))
+    seldom = repeated.where(F.col("rows") * share <= total).drop("rows")
+    return found.join(often, window).unionByName(found.join(often, window, "left_anti").join(seldom, window)).where("_rank > holder")
+
+
 def _cut(texts: pa.Array, cut_at: pa.Array, copy: pa.Array, window: int) -> list[pa.Array]:
     """(texts without the words of windows that start at ``cut_at``, words before, words removed).
 

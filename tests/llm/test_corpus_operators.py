@@ -369,3 +369,11 @@ def test_template_lines_inside_articles_go(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string, host string, constant string")).collect()}
     whole = lambda i: f"Head {i}\nStory {i} {('so ' * 30).strip()}\nMore {i}"
     assert got == {i: (whole(i), "h", "c") for i in range(40)} | {100 + i: (f"{whole(7)}\nWrite to our desk.", "h", "c") for i in range(40)}
+
+
+def test_a_passage_of_many_documents_is_found_among_rare_ones(spark):
+    """More than one in ten of all repeated windows is broadcast here, the rest is shuffled."""
+    rows = [(r, h, 0, r, 1, 7) for h, ranks in {1: range(20), 2: (3, 4), 3: (5, 5), 4: (6,), 5: (9, 8)}.items() for r in ranks]
+    found = spark.createDataFrame(rows, "_rank long, hash long, check int, first_word long, _text_key long, _text_check int")
+    got = sorted((r.hash, r._rank) for r in passage_dedup._later_windows(found, share=10).collect())
+    assert got == [(1, r) for r in range(1, 20)] + [(2, 4), (5, 9)]
