@@ -71,6 +71,14 @@ def test_stream_counts_backlog_and_dedupe(spark, scratch_dir):
     assert hourly == [("2023-12-31 23:00:00", "DOT", 1), ("2024-01-01 10:00:00", "HPD", 4)]
 
 
+@pytest.mark.parametrize("job, checkpoint", [("stream_open_backlog", "arrivals_checkpoint"), ("stream_dedupe", "records_checkpoint")])
+def test_streams_keep_their_state_without_a_call_per_key(spark, scratch_dir, job, checkpoint):
+    write_page(scratch_dir + "/landing", "a.csv", [("1", "2024-01-01T10:00:00.000", "HPD", "Open")])
+    assert getattr(incremental, job)(spark, scratch_dir + "/landing", root=scratch_dir + "/state").count() == 1
+    state = spark.read.format("state-metadata").load(f"{scratch_dir}/state/{checkpoint}")
+    assert [r["operatorName"] for r in state.select("operatorName").distinct().collect()] == ["stateStoreSave"]
+
+
 def test_full_build_is_repeatable_and_consistent(spark, scratch_dir):
     rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "request_rows.parquet"))
     store = TableStore(spark, scratch_dir)
