@@ -11,12 +11,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC and keep adaptive execution on.
 
     Landed times carry no zone and are read as UTC; day and month
-    boundaries in every job are UTC boundaries.
+    boundaries in every job are UTC boundaries.  Many page files are listed
+    in a few tasks for each core: by default Spark starts one task per file.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
     import civicflow
     ship_package(spark, civicflow)
     return spark
