@@ -10,6 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -210,17 +212,17 @@ def merge_blocks(frame: DataFrame, merge: Callable[[np.ndarray | None, bytes], n
                  finish: Callable[[np.ndarray], bytes]) -> DataFrame:
     """Fold rows (block int, data binary) into one row per block.
 
-    Rows of a block meet in one task and are folded one by one, so a task
-    holds its blocks and no more, however many partitions sent parts."""
+    Rows of a block meet in one task, one block after the other, and are folded one
+    by one: a task holds a single block, however many blocks or parts it gets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held[block] = merge(held.get(block), data.as_py())
-        for block in sorted(held):
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([finish(held.pop(block))], pa.binary())], names=["block", "data"])
-
-    return frame.repartition("block").mapInArrow(run, "block int, data binary")
+        parts = ((block, data) for batch in batches for block, data in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for block, rows in groupby(parts, key=itemgetter(0)):
+            held = None
+            for _, data in rows:
+                held = merge(held, data.as_py())
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([finish(held)], pa.binary())], names=["block", "data"])
+
+    return frame.repartition("block").sortWithinPartitions("block").mapInArrow(run, "block int, data binary")
 
 
 def binary_rows(flat: np.ndarray, rows: np.ndarray) -> pa.Array:

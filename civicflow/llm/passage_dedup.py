@@ -29,7 +29,9 @@ _FLUSH = 4 << 20
 
 
 def _cells(hashes: np.ndarray, row: int, width_bits: int) -> np.ndarray:
-    return ((hashes * _SALTS[row]) >> np.uint64(64 - width_bits)).astype(np.int64)
+    cells = hashes * _SALTS[row]
+    cells >>= np.uint64(64 - width_bits)
+    return cells.view(np.int64)
 
 
 def _pack(cells: np.ndarray) -> bytes:
@@ -49,8 +51,10 @@ def _sketch_parts(hashes: np.ndarray, width_bits: int) -> Iterator[tuple[int, by
     """(block, cells counted once and cells counted more often) of these windows."""
     size = (1 << width_bits) // _BLOCKS
     for row in range(len(_SALTS)):
-        cells = np.sort(_cells(hashes, row, width_bits))
-        first = np.diff(cells, prepend=-1) != 0
+        cells = _cells(hashes, row, width_bits)
+        cells.sort()
+        first = np.ones(len(cells), bool)
+        np.not_equal(cells[1:], cells[:-1], out=first[1:])
         for block in range(_BLOCKS):
             low, high = np.searchsorted(cells, (block * size, (block + 1) * size))
             if low < high:
@@ -90,7 +94,9 @@ def count_windows(texts: DataFrame, window: int, width_bits: int) -> Sketch:
         held, n = [], 0
 
         def flush() -> pa.RecordBatch:
-            parts = list(_sketch_parts(np.concatenate(held), width_bits))
+            hashes = np.concatenate(held)
+            held.clear()
+            parts = list(_sketch_parts(hashes, width_bits))
             return pa.RecordBatch.from_pydict({"block": pa.array([b for b, _ in parts], pa.int32()), "data": pa.array([d for _, d in parts], pa.binary())})
 
         for batch in batches:
@@ -99,7 +105,7 @@ def count_windows(texts: DataFrame, window: int, width_bits: int) -> Sketch:
                 n += len(held[-1])
                 if n >= _FLUSH:
                     yield flush()
-                    held, n = [], 0
+                    n = 0
         if n:
             yield flush()
 

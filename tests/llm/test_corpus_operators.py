@@ -377,3 +377,21 @@ def test_a_passage_of_many_documents_is_found_among_rare_ones(spark):
     found = spark.createDataFrame(rows, "_rank long, hash long, check int, first_word long, _text_key long, _text_check int")
     got = sorted((r.hash, r._rank) for r in passage_dedup._later_windows(found, share=10).collect())
     assert got == [(1, r) for r in range(1, 20)] + [(2, 4), (5, 9)]
+
+
+def test_merging_holds_one_block_at_a_time(spark):
+    begun = []
+
+    def merge(held, data):
+        if held is None:
+            begun.append(held)
+        return (0 if held is None else held) + len(data)
+
+    def finish(held):
+        open_blocks = len(begun)
+        begun.pop()
+        return f"{held} {open_blocks}".encode()
+
+    parts = spark.createDataFrame([(i % 20, bytes(i % 3 + 1)) for i in range(300)], "block int, data binary").repartition(5)
+    got = {r.block: bytes(r.data).decode() for r in arrow_text.merge_blocks(parts, merge, finish).collect()}
+    assert got == {b: f"{sum(i % 3 + 1 for i in range(b, 300, 20))} 1" for b in range(20)}
