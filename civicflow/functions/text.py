@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,13 @@ from pyspark.sql import functions as F
 # @ " ^ # $ & ~ _ , . : ; * % + -.  An apostrophe or = does not start a word.
 WORD_BREAK = r'(?U)([\[\](){}/|\\<>!?@"^#$&~_,.:;*%+\-]|[\s&&[^ ]])'
 
+# A word break with a letter after it before the next space, as in HEAT/HOT.
+# Digits and '=` are neither; the first set leaves out letters up to U+167F,
+# where no white space lies, and the last one takes all beyond ASCII as letters.
+_NEITHER = "'=`0123456789"
+INNER_BREAK = (f"[^ {_NEITHER}{ascii_letters}\\u00c0-\\u167f][{_NEITHER}]*+"
+               f"[^ {_NEITHER}\\x00-\\x1f!-/:-@\\[-_{{-\\x7f]")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,10 +40,12 @@ def title_case(c) -> Column:
     ``initcap`` only breaks words at spaces, so a space is put after every
     other word break first and taken away again afterwards.  Each inserted
     space directly follows its break character, so removing one space after
-    each break restores the original spacing exactly.
+    each break restores the original spacing exactly.  Most text has no
+    letter right after such a break and needs ``initcap`` alone.
     """
-    spaced = F.regexp_replace(_col(c), WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), WORD_BREAK + " ", "$1")
+    c = _col(c)
+    spaced = F.regexp_replace(c, WORD_BREAK, "$1 ")
+    return F.when(c.rlike(INNER_BREAK), F.regexp_replace(F.initcap(spaced), WORD_BREAK + " ", "$1")).otherwise(F.initcap(c))
 
 
 def fill_missing(c, placeholder: str) -> Column:

@@ -13,12 +13,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     Landed times carry no zone and are read as UTC; day and month
     boundaries in every job are UTC boundaries.  Many page files are listed
     in a few tasks for each core: by default Spark starts one task per file.
+    Java never compiles methods beyond 8,000 bytes of code, such as staging's
+    44 columns in one, so Spark splits those up.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     import civicflow
     ship_package(spark, civicflow)
     return spark

@@ -9,6 +9,7 @@ from civicflow.functions import (
     calendar_days, elapsed_days, fill_missing, parse_day_month_year, parse_double, parse_long, parse_timestamp,
     strip, title_case,
 )
+from civicflow.functions.text import INNER_BREAK, WORD_BREAK
 
 BREAKS = set('[](){}/|\\<>!?@"^#$&~_,.:;*%+-')
 
@@ -49,6 +50,17 @@ def test_title_case_matches_plain_python(spark, s):
     assert one(spark, title_case("s"), s) == title_reference(s)
 
 
+def test_title_case_takes_the_long_way_only_for_a_letter_after_a_break(spark):
+    plain = ["123 MAIN ST", "(40.71, -73.95)", "DONE. THE CREW LEFT - SEE NOTE", "O'NEIL", "São João", "A. 'B"]
+    inner = ["HEAT/HOT", "(LOUD)", "a\tb", "a\u00a0b", "x.'y", "a-é", "b\u2003c", "4-4TH", "ΑΣ.'Β"]
+    df = spark.createDataFrame([(v,) for v in plain + inner], "s string")
+    spaced = F.regexp_replace("s", WORD_BREAK, "$1 ")
+    in_full = F.regexp_replace(F.initcap(spaced), WORD_BREAK + " ", "$1")
+    rows = df.select("s", F.col("s").rlike(INNER_BREAK).alias("inner"), title_case("s").alias("t"), in_full.alias("full")).collect()
+    assert [r["s"] for r in rows if r["inner"]] == inner
+    assert [r["t"] for r in rows] == [r["full"] for r in rows]
+
+
 def test_strip_removes_all_unicode_whitespace(spark):
     assert one(spark, strip("s"), " \t\n 11201 \n") == "11201"
     assert one(spark, strip("s"), "a b") == "a b"
